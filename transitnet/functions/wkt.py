@@ -36,8 +36,8 @@ def parse_linestring(text) -> tuple[Column, Column]:
     parsed = F.transform(
         pieces,
         lambda p: F.struct(
-            F.try_cast(F.regexp_extract(p, POINT_PATTERN, 1), "double").alias("x"),
-            F.try_cast(F.regexp_extract(p, POINT_PATTERN, 2), "double").alias("y"),
+            F.regexp_extract(p, POINT_PATTERN, 1).try_cast("double").alias("x"),
+            F.regexp_extract(p, POINT_PATTERN, 2).try_cast("double").alias("y"),
             p.rlike(POINT_PATTERN).alias("ok"),
         ),
     )

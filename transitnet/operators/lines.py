@@ -111,7 +111,7 @@ def polyline_length(points: str = "points"):
 
 def drop_closed_lines(lines: DataFrame, points: str = "points") -> DataFrame:
     """Keep lines whose first and last points differ (closed loops are dropped)."""
-    first = F.element_at(points, 1)
-    last = F.element_at(points, -1)
+    first = F.try_element_at(F.col(points), F.lit(1))
+    last = F.try_element_at(F.col(points), F.lit(-1))
     closed = (first["x"] == last["x"]) & (first["y"] == last["y"])
     return lines.where(~closed)

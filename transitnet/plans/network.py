@@ -1,16 +1,19 @@
 """The network build: shape points to deduplicated road links, stage by stage.
 
-    points -> lines, raw_links -> distinct_links -> midpoints -> links (survivors)
-           -> endpoints -> incidence -> nodes -> node links -> pieces -> road_links
-
-Every stage is written through a ``StageStore`` and read back, which cuts lineage, lets users
-inspect intermediate tables, and lets an interrupted build resume from its completed stages.
+    points -> lines
+           -> raw_links -> distinct_links -> midpoints -> links (near-duplicate survivors)
+           -> endpoints -> incidence -> nodes -> node_links -> segments -> road_links
+
+``NetworkBuild`` exposes each stage as a lazily built, memoized table. A stage is written
+through the ``StageStore`` and read back, which cuts lineage, lets users inspect
+intermediate tables, and lets an interrupted build resume: stages completed for the same
+input and options are reused, unfinished ones are redone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from transitnet.operators.geometry_build import project_shapes
 from transitnet.operators.ids import dense_index
 from transitnet.plans.stages import StageStore, content_fingerprint
 
+# The stage tables a build writes for inspection, in build order.
 STAGES = [
     "lines",
     "raw_links",
@@ -54,103 +58,170 @@ class NetworkOptions:
             raise ValueError(f"cut must be 'nearest' or 'along', not {self.cut!r}")
 
 
+def with_options(opts: NetworkOptions | None, **kw) -> NetworkOptions:
+    return replace(opts or NetworkOptions(), **kw)
+
+
 def number_raw_links(chopped: DataFrame, key: str) -> DataFrame:
     """Dense link ids from 0 by (key, pos); the ids decide near-duplicate survivors."""
     return dense_index(chopped, [key, "pos"], "link_id").select(
-        "link_id", key, "pos", "x1", "y1", "x2", "y2"
-    )
-
-
-def raw_links_from_points(points: DataFrame) -> DataFrame:
-    return number_raw_links(L.chop_point_rows(points), "shape_id")
-
-
-def simplify_links(store: StageStore, raw_links: DataFrame, opts: NetworkOptions) -> DataFrame:
-    distinct = store.stage("distinct_links", lambda: LK.distinct_links(raw_links))
-    store.stage("midpoints", lambda: LK.link_midpoints(distinct))
-    return store.stage("links", lambda: LK.drop_near_duplicates(distinct, opts.near_distance))
-
-
-def node_assignment(store: StageStore, endpoints: DataFrame, opts: NetworkOptions):
-    """(nodes, endpoint -> node mapping) for the chosen node mode."""
-    if opts.node_mode == "exact":
-        nodes = store.stage("nodes", lambda: TP.collapse_nodes_exact(endpoints))
-        mapping = TP.endpoint_nodes_exact(endpoints)
-        return nodes, mapping
-    from transitnet.operators.clustering import cluster_points, collapse_nodes_cluster
-
-    labels = store.stage(
-        "endpoint_clusters",
-        lambda: cluster_points(endpoints, "endpoint_id", opts.eps, opts.min_points, store=store),
-    )
-    nodes = store.stage("nodes", lambda: collapse_nodes_cluster(endpoints, labels))
-    mapping = labels.select(
-        "endpoint_id", F.coalesce("cluster_id", "endpoint_id").alias("node_id")
-    )
-    return nodes, mapping
-
-
-def flatten_links(store: StageStore, links: DataFrame, opts: NetworkOptions) -> DataFrame:
-    endpoints = store.stage("endpoints", lambda: TP.link_endpoints(links))
-    incidence = store.stage(
-        "incidence",
-        lambda: TP.points_near_links(endpoints, links, opts.snap_tolerance, opts.cell_size),
-    )
-    nodes, mapping = node_assignment(store, endpoints, opts)
-    pairs = TP.node_links(mapping, incidence)
-    classes = TP.classify_links(TP.link_node_counts(pairs))
-    store.stage(
-        "dropped_links",
-        lambda: classes.where(F.col("action") == "drop")
-        .join(links, "link_id")
-        .select("link_id", "n_nodes", "x1", "y1", "x2", "y2"),
-    )
-    if opts.cut == "nearest":
-        pieces = TP.cut_links_nearest(pairs, nodes)
-    else:
-        pieces = TP.cut_links_along(pairs, nodes, links)
-    labelled = TP.label_segments(pieces, classes)
-    return store.stage(
-        "road_links", lambda: TP.road_link_table(TP.distinct_segments(labelled), opts.srid)
+        "link_id", F.col(key).cast("string").alias("shape_id"), "pos", "x1", "y1", "x2", "y2"
     )
 
 
-def build_from_raw_links(
-    store: StageStore, raw_links: Callable[[], DataFrame], opts: NetworkOptions
-) -> DataFrame:
-    raw = store.stage("raw_links", raw_links)
-    links = simplify_links(store, raw, opts)
-    return flatten_links(store, links, opts)
+class NetworkBuild:
+    """A restartable network build over one input, with every stage as a memoized table.
 
-
-def open_store(
-    spark: SparkSession, source: DataFrame, output_root: str, opts: NetworkOptions, tag: str, reuse=True
-) -> StageStore:
-    fingerprint = f"{tag}|{opts}|{content_fingerprint(source)}"
-    return StageStore(spark, output_root, fingerprint, reuse=reuse)
-
-
-def build_road_network(
-    spark: SparkSession,
-    shapes: DataFrame,
-    output_root: str,
-    opts: NetworkOptions | None = None,
-    reuse: bool = True,
-    lines_stage: bool = True,
-) -> tuple[DataFrame, StageStore]:
-    """Shapes (lat/lon points) to the road_links table under ``output_root``.
-
-    Returns the road links read back from the written table, and the stage store, which
-    records which stages were reused and which were computed.
+    ``source`` is the input DataFrame (fingerprinted for reuse). For shape input, ``points``
+    are the projected points; other inputs supply ``raw_links`` directly, a function that
+    returns chopped links with key column ``shape_id`` and ``pos``.
     """
-    opts = opts or NetworkOptions()
-    store = open_store(spark, shapes, output_root, opts, "shapes", reuse)
-    points = project_shapes(shapes, opts.source_srid, opts.srid)
-    if lines_stage:
-        store.stage("lines", lambda: L.build_lines(points))
-    road = build_from_raw_links(store, lambda: raw_links_from_points(points), opts)
-    return road, store
 
-
-def with_options(opts: NetworkOptions | None, **kw) -> NetworkOptions:
-    return replace(opts or NetworkOptions(), **kw)
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: DataFrame,
+        output_root: str,
+        opts: NetworkOptions | None = None,
+        reuse: bool = True,
+        chopped: Callable[[], DataFrame] | None = None,
+        tag: str = "shapes",
+    ):
+        self.spark = spark
+        self.source = source
+        self.opts = opts or NetworkOptions()
+        fingerprint = f"{tag}|{self.opts}|{content_fingerprint(source)}"
+        self.store = StageStore(spark, output_root, fingerprint, reuse=reuse)
+        self._chopped = chopped
+        self._memo: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = self.store.stage(name, build)
+        return self._memo[name]
+
+    def _lazy(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
+    # -- lines and links ---------------------------------------------------------------
+    def points(self) -> DataFrame:
+        return self._lazy(
+            "points",
+            lambda: project_shapes(self.source, self.opts.source_srid, self.opts.srid).where(
+                F.col("shape_pt_sequence").isNotNull()
+            ),
+        )
+
+    def lines(self) -> DataFrame:
+        return self._stage("lines", lambda: L.build_lines(self.points()))
+
+    def raw_links(self) -> DataFrame:
+        def build():
+            chopped = self._chopped() if self._chopped else L.chop_point_rows(self.points())
+            return number_raw_links(chopped, "shape_id")
+
+        return self._stage("raw_links", build)
+
+    def distinct_links(self) -> DataFrame:
+        return self._stage("distinct_links", lambda: LK.distinct_links(self.raw_links()))
+
+    def midpoints(self) -> DataFrame:
+        return self._stage("midpoints", lambda: LK.link_midpoints(self.distinct_links()))
+
+    def survivors(self) -> DataFrame:
+        return self._lazy(
+            "survivors",
+            lambda: LK.near_duplicate_survivors(self.distinct_links(), self.opts.near_distance),
+        )
+
+    def links(self) -> DataFrame:
+        return self._stage(
+            "links",
+            lambda: self.distinct_links()
+            .join(self.survivors(), "link_id", "left_semi")
+            .select("link_id", "x1", "y1", "x2", "y2"),
+        )
+
+    # -- nodes -------------------------------------------------------------------------
+    def endpoints(self) -> DataFrame:
+        return self._stage("endpoints", lambda: TP.link_endpoints(self.links()))
+
+    def incidence(self) -> DataFrame:
+        return self._stage(
+            "incidence",
+            lambda: TP.points_near_links(
+                self.endpoints(), self.links(), self.opts.snap_tolerance, self.opts.cell_size
+            ),
+        )
+
+    def endpoint_clusters(self) -> DataFrame:
+        from transitnet.operators.clustering import cluster_points
+
+        return self._stage(
+            "endpoint_clusters",
+            lambda: cluster_points(self.endpoints(), "endpoint_id", self.opts.eps, self.opts.min_points),
+        )
+
+    def nodes(self) -> DataFrame:
+        if self.opts.node_mode == "exact":
+            return self._stage("nodes", lambda: TP.collapse_nodes_exact(self.endpoints()))
+        from transitnet.operators.clustering import collapse_nodes_cluster
+
+        return self._stage(
+            "nodes", lambda: collapse_nodes_cluster(self.endpoints(), self.endpoint_clusters())
+        )
+
+    def endpoint_nodes(self) -> DataFrame:
+        if self.opts.node_mode == "exact":
+            return self._lazy("endpoint_nodes", lambda: TP.endpoint_nodes_exact(self.endpoints()))
+        return self._lazy(
+            "endpoint_nodes",
+            lambda: self.endpoint_clusters().select(
+                "endpoint_id", F.coalesce("cluster_id", "endpoint_id").alias("node_id")
+            ),
+        )
+
+    def node_links(self) -> DataFrame:
+        return self._stage("node_links", lambda: TP.node_links(self.endpoint_nodes(), self.incidence()))
+
+    def classes(self) -> DataFrame:
+        return self._stage(
+            "link_classes", lambda: TP.classify_links(TP.link_node_counts(self.node_links()))
+        )
+
+    def dropped_links(self) -> DataFrame:
+        return self._stage(
+            "dropped_links",
+            lambda: self.classes()
+            .where(F.col("action") == "drop")
+            .join(self.links(), "link_id")
+            .select("link_id", "n_nodes", "x1", "y1", "x2", "y2"),
+        )
+
+    # -- segments ----------------------------------------------------------------------
+    def segments(self) -> DataFrame:
+        def build():
+            if self.opts.cut == "nearest":
+                return TP.cut_links_nearest(self.node_links(), self.nodes())
+            return TP.cut_links_along(self.node_links(), self.nodes(), self.links())
+
+        return self._stage("segments", build)
+
+    def labelled(self) -> DataFrame:
+        return self._lazy("labelled", lambda: TP.label_segments(self.segments(), self.classes()))
+
+    def unique_segments(self) -> DataFrame:
+        return self._stage("unique_segments", lambda: TP.distinct_segments(self.labelled()))
+
+    def road_links(self) -> DataFrame:
+        self.dropped_links()
+        return self._stage(
+            "road_links", lambda: TP.road_link_table(self.unique_segments(), self.opts.srid)
+        )
+
+    def all_stages(self) -> dict[str, DataFrame]:
+        """Build (or reuse) every inspection stage and return them by name."""
+        self.road_links()
+        return {name: getattr(self, name)() for name in STAGES}

@@ -14,19 +14,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints cut lineage for the dense-id and iterative graph steps; they must live on a
-    file system every executor can reach, so a missing setting is an error rather than a
-    silent fallback to a machine-local folder.
+    file system every executor can reach. When the setting is missing, a folder inside the
+    session's warehouse is used, never a machine-local temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    if not conf:
+        # Unset: fall back to the session's warehouse, which is shared storage on a cluster.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        conf = f"{warehouse}/_transitnet_checkpoints"
+    spark.sparkContext.setCheckpointDir(conf)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
