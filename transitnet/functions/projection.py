@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS84 ellipsoid and UTM constants (EPSG:4326 datum, UTM zone definitions).
@@ -52,51 +52,83 @@ def _series(inv_f: float = WGS84_INV_F, a: float = WGS84_A):
     return rectifying_radius, alpha, eccentricity
 
 
-def transverse_mercator(
+def transverse_mercator_steps(
     lon: Column,
     lat: Column,
     lon0: float,
     k0: float = UTM_SCALE,
     false_easting: float = UTM_FALSE_EASTING,
     false_northing: float = 0.0,
-) -> tuple[Column, Column]:
-    """(x, y) columns of the transverse Mercator projection of (lon, lat) in degrees."""
+    prefix: str = "_tm_",
+) -> list[list[tuple[str, Column]]]:
+    """The projection as successive column definitions.
+
+    Each step refers to the previous step's columns by name, so that Catalyst keeps every
+    intermediate (conformal latitude, Gauss-Schreiber coordinates) computed once per row
+    instead of copying it into each series term.
+    """
     big_a, alpha, e = _series()
-    phi = F.radians(lat)
-    lam = F.radians(lon - F.lit(lon0))
-    sin_phi = F.sin(phi)
-    tau = F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi))
-    xi_p = F.atan2(tau, F.cos(lam))
-    eta_p = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + tau * tau))
-    xi = xi_p
-    eta = eta_p
+
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    step1 = [
+        (prefix + "sphi", F.sin(F.radians(lat))),
+        (prefix + "lam", F.radians(lon - F.lit(lon0))),
+    ]
+    step2 = [
+        (prefix + "tau", F.sinh(F.atanh(c("sphi")) - F.lit(e) * F.atanh(F.lit(e) * c("sphi")))),
+    ]
+    step3 = [
+        (prefix + "xi", F.atan2(c("tau"), F.cos(c("lam")))),
+        (prefix + "eta", F.atanh(F.sin(c("lam")) / F.sqrt(F.lit(1.0) + c("tau") * c("tau")))),
+    ]
+    xi = c("xi")
+    eta = c("eta")
     for j, a_j in enumerate(alpha, start=1):
-        xi = xi + F.lit(a_j) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
-        eta = eta + F.lit(a_j) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
-    x = F.lit(false_easting) + F.lit(k0 * big_a) * eta
-    y = F.lit(false_northing) + F.lit(k0 * big_a) * xi
-    return x, y
+        k = F.lit(2.0 * j)
+        xi = xi + F.lit(a_j) * F.sin(k * c("xi")) * F.cosh(k * c("eta"))
+        eta = eta + F.lit(a_j) * F.cos(k * c("xi")) * F.sinh(k * c("eta"))
+    step4 = [
+        (prefix + "x", F.lit(false_easting) + F.lit(k0 * big_a) * eta),
+        (prefix + "y", F.lit(false_northing) + F.lit(k0 * big_a) * xi),
+    ]
+    return [step1, step2, step3, step4]
 
 
-def project_lonlat(lon: Column, lat: Column, source_srid: int = WGS84_SRID, srid: int = 32618):
-    """(x, y) of (lon, lat) in ``srid``; longitude is the first coordinate.
+def project_columns(
+    df: DataFrame,
+    lon: str,
+    lat: str,
+    x: str = "x",
+    y: str = "y",
+    source_srid: int = WGS84_SRID,
+    srid: int = 32618,
+) -> DataFrame:
+    """``df`` with ``x`` and ``y`` added: (lon, lat) projected to ``srid``.
 
     Supports WGS84 (4326) to any WGS84 UTM zone, and passes coordinates through when the two
-    SRIDs are equal. Inputs are widened to double first, so 32-bit values are read exactly.
+    SRIDs are equal. Inputs are widened to double first, so 32-bit values are read exactly;
+    longitude is the first coordinate.
     """
-    lon_d = lon.cast("double")
-    lat_d = lat.cast("double")
+    lon_d = F.col(lon).cast("double")
+    lat_d = F.col(lat).cast("double")
     if source_srid == srid:
-        return lon_d, lat_d
+        return df.withColumns({x: lon_d, y: lat_d})
     if source_srid != WGS84_SRID:
         raise ValueError(f"cannot project from SRID {source_srid}; only 4326 is supported")
     zone, north = utm_zone(srid)
-    return transverse_mercator(
+    steps = transverse_mercator_steps(
         lon_d,
         lat_d,
         central_meridian(zone),
         false_northing=0.0 if north else UTM_FALSE_NORTHING_SOUTH,
     )
+    out = df
+    for step in steps:
+        out = out.withColumns(dict(step))
+    temps = [name for step in steps for name, _ in step]
+    return out.withColumns({x: F.col("_tm_x"), y: F.col("_tm_y")}).drop(*temps)
 
 
 def zone_bounds(srid: int, margin_deg: float = 6.0) -> tuple[float, float, float, float]:

@@ -18,8 +18,13 @@ POINTS_TYPE = "array<struct<x:double,y:double>>"
 
 
 def valid_points(points: DataFrame, key: str = "shape_id", order: str = "shape_pt_sequence"):
-    """Projected points that can take part in a line: sequence and both coordinates present."""
-    return points.where(F.col(order).isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
+    """Points that can take part in a line: those with a sequence number.
+
+    Projected points always carry both coordinates (rows without them are not projected), so
+    no coordinate test is added here; such a test would be pushed below the projection and
+    re-evaluate it.
+    """
+    return points.where(F.col(order).isNotNull())
 
 
 def build_lines(points: DataFrame, key: str = "shape_id", order: str = "shape_pt_sequence"):

@@ -225,3 +225,22 @@ class NetworkBuild:
         """Build (or reuse) every inspection stage and return them by name."""
         self.road_links()
         return {name: getattr(self, name)() for name in STAGES}
+
+
+def build_from_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    output_root: str,
+    opts: NetworkOptions | None = None,
+    key: str = "shape_id",
+    reuse: bool = True,
+    tag: str = "lines",
+) -> NetworkBuild:
+    """A build over planar lines (``key``, ``points`` array of x/y structs), no projection.
+
+    Raw links are numbered by (key, pos) in the key's own order.
+    """
+    src = lines.select(F.col(key).alias("shape_id"), "points")
+    return NetworkBuild(
+        spark, src, output_root, opts, reuse=reuse, chopped=lambda: L.chop_polylines(src), tag=tag
+    )
