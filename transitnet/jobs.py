@@ -1,7 +1,7 @@
 """Named jobs over a folder of feed tables stored as ``<table>.parquet``.
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame. Jobs that write tables put
-them under ``session.output_root`` (the ``transitnet.output.root`` setting, or a folder beside
+them under ``session.output_root`` (the ``spark.transitnet.output.root`` setting, or a folder beside
 the checkpoints), keyed by job and input folder. Network jobs share one restartable build
 per variant, so asking for a later stage reuses the earlier stages already written.
 """

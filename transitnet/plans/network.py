@@ -187,7 +187,7 @@ class NetworkBuild:
         return self._stage("node_links", lambda: TP.node_links(self.endpoint_nodes(), self.incidence()))
 
     def classes(self) -> DataFrame:
-        return self._stage(
+        return self._lazy(
             "link_classes", lambda: TP.classify_links(TP.link_node_counts(self.node_links()))
         )
 
@@ -207,7 +207,7 @@ class NetworkBuild:
                 return TP.cut_links_nearest(self.node_links(), self.nodes())
             return TP.cut_links_along(self.node_links(), self.nodes(), self.links())
 
-        return self._stage("segments", build)
+        return self._lazy("segments", build)
 
     def labelled(self) -> DataFrame:
         return self._lazy("labelled", lambda: TP.label_segments(self.segments(), self.classes()))

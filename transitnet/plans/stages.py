@@ -1,10 +1,12 @@
 """Stage tables with completion markers, so an interrupted build can resume.
 
 Every stage is written as parquet under ``<root>/<stage>`` in overwrite mode. Its marker,
-``<root>/_markers/<stage>``, holds the fingerprint of the input and parameters the stage was
-computed from. The marker is invalidated before the data is written and set only after the
-write has finished, so a stage whose write was cut off is never taken as complete. A stage
-whose marker matches the current fingerprint is read back instead of recomputed.
+``<root>/<stage>/_complete`` (ignored by readers, as its name starts with an underscore), holds
+the fingerprint of the input and parameters the stage was computed from. An overwrite removes
+the whole stage folder, marker included, before writing, and the marker is written again only
+after the data write has committed; so a stage whose write was cut off has no marker and is
+never taken as complete. A stage whose marker matches the current fingerprint is read back
+instead of recomputed.
 
 Reading a stage back after writing it also cuts the lineage, so later stages start from
 files on the shared file system rather than recomputing earlier ones.
@@ -19,9 +21,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PENDING = "pending"
-
-
 def content_fingerprint(df: DataFrame) -> str:
     """Row count and an order-independent hash sum of all columns."""
     h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
@@ -42,7 +41,7 @@ class StageStore:
         return f"{self.root}/{stage}"
 
     def _marker(self, stage: str) -> str:
-        return f"{self.root}/_markers/{stage}"
+        return f"{self.root}/{stage}/_complete"
 
     def _key(self, stage: str) -> str:
         return hashlib.sha1(f"{stage}|{self.fingerprint}".encode()).hexdigest()
@@ -60,7 +59,6 @@ class StageStore:
         return len(rows) == 1 and rows[0][0] == self._key(stage)
 
     def save(self, stage: str, df: DataFrame) -> DataFrame:
-        self._set_marker(stage, _PENDING)
         df.write.mode("overwrite").parquet(self.path(stage))
         self._set_marker(stage, self._key(stage))
         self.computed.append(stage)

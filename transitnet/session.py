@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_ROOT_CONF = "transitnet.output.root"
+OUTPUT_ROOT_CONF = "spark.transitnet.output.root"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -38,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def output_root(spark: SparkSession, job: str, tables_dir: str | None = None) -> str:
     """Folder where a named job writes its tables.
 
-    Taken from the ``transitnet.output.root`` setting, else a ``transitnet`` folder beside the
+    Taken from the ``spark.transitnet.output.root`` setting, else a ``transitnet`` folder beside the
     checkpoints. The input folder is hashed into the path so that runs over different inputs
     never share stage tables or stream checkpoints, while reruns over the same input do.
     """
