@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitnet.functions.gtfs_time import time_is_valid, time_seconds
+from transitnet.functions.gtfs_time import time_seconds
 
 
 def stop_time_seconds(stop_times: DataFrame) -> DataFrame:
-    """Arrival and departure as seconds of the service day; time_ok is false if either is malformed."""
-    ok_a = F.coalesce(time_is_valid("arrival_time"), F.lit(True))
-    ok_d = F.coalesce(time_is_valid("departure_time"), F.lit(True))
-    return stop_times.select(
+    """Arrival and departure as seconds of the service day; time_ok is false if either is malformed.
+
+    Seconds are computed once per value; the flag is derived from them (present text with no
+    seconds is malformed), so the parse is not repeated for it.
+    """
+    parsed = stop_times.select(
         "trip_id",
         "stop_sequence",
         "stop_id",
+        F.col("arrival_time").isNull().alias("_a_null"),
+        F.col("departure_time").isNull().alias("_d_null"),
         time_seconds("arrival_time").alias("arrival_secs"),
         time_seconds("departure_time").alias("departure_secs"),
+    )
+    ok_a = F.col("_a_null") | F.col("arrival_secs").isNotNull()
+    ok_d = F.col("_d_null") | F.col("departure_secs").isNotNull()
+    return parsed.select(
+        "trip_id", "stop_sequence", "stop_id", "arrival_secs", "departure_secs",
         (ok_a & ok_d).alias("time_ok"),
     )
 
