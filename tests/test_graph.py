@@ -4,13 +4,16 @@ brute force on small generated inputs."""
 import math
 import random
 
+import numpy as np
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from transitnet.operators.clustering import cluster_points
-from transitnet.operators.components import component_labels
+from transitnet.functions.geometry import with_morton_key
+from transitnet.operators.components import _local_minimum_labels, component_labels
 from transitnet.operators.ids import dense_index
 from transitnet.operators.spatial import points_near_segments
 
@@ -53,6 +56,37 @@ def test_components_on_a_long_chain(spark):
     assert [(r.component, r["count"]) for r in comps] == [(0, 3001)]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)), min_size=1, max_size=120))
+def test_task_contraction_gives_lowest_reachable_node(edges):
+    u = np.array([a for a, _ in edges], dtype=np.int64)
+    v = np.array([b for _, b in edges], dtype=np.int64)
+    nodes, lab = _local_minimum_labels(u, v)
+    expected = _union_find({n for e in edges for n in e}, edges)
+    assert {int(n): int(nodes[i]) for n, i in zip(nodes, lab)} == expected
+
+
+def test_components_with_area_locality(spark):
+    # Two interleaved chains whose ids jump around, placed along two rows of points, plus
+    # an isolated self-loop and a repeated edge.
+    rng = random.Random(7)
+    ids_a = rng.sample(range(10_000), 400)
+    ids_b = rng.sample(range(10_000, 20_000), 300)
+    rows = [(ids_a[i], ids_a[i + 1], float(i), 0.0) for i in range(len(ids_a) - 1)]
+    rows += [(ids_b[i], ids_b[i + 1], float(i), 500.0) for i in range(len(ids_b) - 1)]
+    rows += [(99_999, 99_999, 0.0, 0.0), (ids_a[0], ids_a[1], 0.0, 0.0)]
+    df = with_morton_key(spark.createDataFrame(rows, "src long, dst long, x double, y double"), "x", "y", 8.0, "k")
+    got = {r.node: r.component for r in component_labels(df, locality="k").collect()}
+    expected = _union_find({n for r in rows for n in r[:2]}, [r[:2] for r in rows])
+    assert got == expected
+
+
+def test_morton_key_interleaves_cells(spark):
+    df = spark.createDataFrame([(0.5, 0.5), (1.5, 0.5), (0.5, 1.5), (1.5, 1.5), (2.5, 0.5)], "x double, y double")
+    keys = [r.k for r in with_morton_key(df, "x", "y", 1.0, "k").collect()]
+    assert keys == [0, 1, 2, 3, 4]
+
+
 def _dbscan(points, eps, min_points):
     ids = [p[0] for p in points]
     nb = {i: [j for j, x2, y2 in points if (x2 - x) ** 2 + (y2 - y) ** 2 <= eps * eps] for i, x, y in points}

@@ -47,3 +47,29 @@ def cell(v, size: float) -> Column:
 
 def point_struct(x, y) -> Column:
     return F.struct(col_(x).cast("double").alias("x"), col_(y).cast("double").alias("y"))
+
+
+
+_SPREAD_STEPS = (
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+)
+
+
+def with_morton_key(df, x, y, size: float, name: str = "zkey"):
+    """df with ``name``: the Z-order key of the grid cell holding (x, y).
+
+    Nearby cells get nearby keys, so range-partitioning on the key gives tasks compact areas
+    rather than thin strips. Cells are taken modulo 2^32 per axis, which only matters for
+    locality, never for results. Each bit-spreading step is its own projection, so the
+    expression stays linear in size.
+    """
+    out = df.withColumn("_zx", F.floor(col_(x) / F.lit(float(size))).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    out = out.withColumn("_zy", F.floor(col_(y) / F.lit(float(size))).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    for shift, mask in _SPREAD_STEPS:
+        for c in ("_zx", "_zy"):
+            out = out.withColumn(c, F.col(c).bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask)))
+    return out.withColumn(name, F.col("_zx").bitwiseOR(F.shiftleft("_zy", 1))).drop("_zx", "_zy")

@@ -45,10 +45,13 @@ def _feed(spark: SparkSession, d: str) -> dict[str, DataFrame]:
 # -- network builds -----------------------------------------------------------------------
 
 
-def shapes_build(spark: SparkSession, d: str, variant: str = "default", **opts) -> NetworkBuild:
-    """The restartable build over all shapes of the feed (one per option variant)."""
-    root = output_root(spark, f"network-{variant}", d)
-    return NetworkBuild(spark, _t(spark, d, "shapes"), root, NetworkOptions(**opts), tag=variant)
+def shapes_build(spark: SparkSession, d: str, location: str = "shapes", **opts) -> NetworkBuild:
+    """The restartable build over all shapes of the feed.
+
+    Builds in one location share the stages their options have in common.
+    """
+    root = output_root(spark, f"network-{location}", d)
+    return NetworkBuild(spark, _t(spark, d, "shapes"), root, NetworkOptions(**opts), tag="shapes")
 
 
 def default_build(spark, d):
@@ -56,11 +59,11 @@ def default_build(spark, d):
 
 
 def along_build(spark, d):
-    return shapes_build(spark, d, "along", cut="along")
+    return shapes_build(spark, d, cut="along")
 
 
 def cluster_build(spark, d):
-    return shapes_build(spark, d, "clustered", node_mode="cluster")
+    return shapes_build(spark, d, node_mode="cluster")
 
 
 def bus_build(spark: SparkSession, d: str, route_type: int = 3) -> NetworkBuild:
@@ -286,7 +289,9 @@ def stage_counts(spark, d):
 def write_stage_tables(spark, d):
     b = default_build(spark, d)
     frames = b.all_stages()
-    counts = [(name, int(b.store.read(name).count())) for name in STAGES if name in frames]
+    counts = [
+        (name, int(spark.read.parquet(b.stage_path(name)).count())) for name in STAGES if name in frames
+    ]
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
 

@@ -5,10 +5,21 @@ converges in a logarithmic number of rounds even on long chains, where label pro
 would need as many rounds as the chain is long. Each round is a grouped minimum and a join
 on the node id, with map-side partial aggregation, and the edge table is checkpointed
 between rounds so lineage stays short.
+
+Before the rounds, each range of node ids is contracted inside its own task: the edges are
+range-partitioned on their larger endpoint, and every task replaces its edges by stars that
+link each node to the lowest node it reaches within the task (a vectorised union-find). A
+star graph has the same components as the edges it replaces, and since ids along a road or
+line are mostly consecutive, long chains collapse in this one pass; the distributed rounds
+then only merge the stars across task boundaries, which takes a few rounds instead of one
+per doubling of the longest chain. A task holds one range partition, never a whole
+component.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +53,48 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(centre).distinct()
 
 
+def _local_minimum_labels(u: np.ndarray, v: np.ndarray):
+    """(nodes, label index) where each node's label is the lowest node it reaches via (u, v)."""
+    nodes, inv = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = inv[: len(u)], inv[len(u):]
+    # Nodes are sorted, so the lowest index is the lowest id. Labels only move down to the
+    # index of a node in the same component; the fixed point gives every node its minimum.
+    lab = np.arange(len(nodes))
+    while True:
+        m = np.minimum(lab[a], lab[b])
+        new = lab.copy()
+        np.minimum.at(new, a, m)
+        np.minimum.at(new, b, m)
+        new = new[new]
+        if np.array_equal(new, lab):
+            return nodes, lab
+        lab = new
+
+
+def _contract_partition(batches):
+    frames = [f for f in batches if len(f)]
+    if not frames:
+        return
+    e = pd.concat(frames, ignore_index=True)
+    nodes, lab = _local_minimum_labels(e["u"].to_numpy(), e["v"].to_numpy())
+    moved = lab != np.arange(len(nodes))
+    yield pd.DataFrame({"u": nodes[moved], "v": nodes[lab[moved]]})
+
+
+def local_stars(edges: DataFrame, locality: str = "u", num_partitions: int | None = None) -> DataFrame:
+    """Edges (u > v) replaced by per-task stars (node, lowest node it reaches in the task).
+
+    Edges are range-partitioned on ``locality`` (ties broken by u), so each task holds a
+    balanced, contiguous range of it even when one value is very common.
+    """
+    parts = num_partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        edges.repartitionByRange(parts, locality, "u")
+        .select("u", "v")
+        .mapInPandas(_contract_partition, "u long, v long")
+    )
+
+
 def _signature(edges: DataFrame):
     row = edges.agg(
         F.count(F.lit(1)).alias("n"),
@@ -50,17 +103,22 @@ def _signature(edges: DataFrame):
     return row["n"], row["h"]
 
 
-def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def component_labels(
+    edges: DataFrame, src: str = "src", dst: str = "dst", locality: str | None = None
+) -> DataFrame:
     """(node, component) for every node of an edge: the lowest node id reachable from it.
 
     Node ids must be non-null integers; self-loops are allowed and ignored. Nodes with no
-    edges are not listed.
+    edges are not listed. ``locality`` names an optional column that places edges of one
+    neighbourhood together (for example a Z-order key of their position); the per-task
+    contraction then collapses whole neighbourhoods. Without it, node id ranges are used.
     """
-    e = edges.select(F.col(src).cast("long").alias("u"), F.col(dst).cast("long").alias("v"))
+    loc = [F.col(locality).alias("_loc")] if locality else []
+    e = edges.select(F.col(src).cast("long").alias("u"), F.col(dst).cast("long").alias("v"), *loc)
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     e = e.where(F.col("u") != F.col("v"))
-    e = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    e = materialize(e)
+    e = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"), *(["_loc"] if locality else []))
+    e = materialize(local_stars(e, "_loc" if locality else "u").distinct())
     last = _signature(e)
     for _ in range(MAX_ROUNDS):
         e = materialize(_small_star(_large_star(e)))

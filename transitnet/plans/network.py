@@ -8,10 +8,15 @@
 through the ``StageStore`` and read back, which cuts lineage, lets users inspect
 intermediate tables, and lets an interrupted build resume: stages completed for the same
 input and options are reused, unfinished ones are redone.
+
+A stage is keyed by the input and only the options it depends on (``stage_options``), so
+builds over one input that differ in a later choice, such as the cut method or the node
+mode, share every stage before that choice instead of recomputing it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -58,6 +63,37 @@ class NetworkOptions:
             raise ValueError(f"cut must be 'nearest' or 'along', not {self.cut!r}")
 
 
+# Options each stage depends on, directly or through the stages it reads.
+_GEOMETRY = ("source_srid", "srid")
+_LINKS = _GEOMETRY + ("near_distance",)
+_INCIDENCE = _LINKS + ("snap_tolerance", "cell_size")
+_CLUSTERS = _LINKS + ("eps", "min_points")
+
+
+def stage_options(stage: str, opts: NetworkOptions) -> tuple[str, ...]:
+    """Names of the options a stage's rows depend on."""
+    node = ("node_mode",) + (("eps", "min_points") if opts.node_mode == "cluster" else ())
+    if stage in ("lines", "raw_links", "distinct_links", "midpoints", "merged_lines"):
+        return _GEOMETRY
+    if stage in ("links", "endpoints"):
+        return _LINKS
+    if stage == "incidence":
+        return _INCIDENCE
+    if stage == "endpoint_clusters":
+        return _CLUSTERS
+    if stage == "nodes":
+        return _LINKS + node
+    if stage in ("node_links", "dropped_links"):
+        return _INCIDENCE + node
+    return _INCIDENCE + node + ("cut",)
+
+
+def stage_variant(stage: str, opts: NetworkOptions) -> str:
+    """A short folder name for the stage's option values."""
+    text = "|".join(f"{k}={getattr(opts, k)!r}" for k in stage_options(stage, opts))
+    return "v" + hashlib.sha1(text.encode()).hexdigest()[:10]
+
+
 def with_options(opts: NetworkOptions | None, **kw) -> NetworkOptions:
     return replace(opts or NetworkOptions(), **kw)
 
@@ -90,14 +126,14 @@ class NetworkBuild:
         self.spark = spark
         self.source = source
         self.opts = opts or NetworkOptions()
-        fingerprint = f"{tag}|{self.opts}|{content_fingerprint(source)}"
+        fingerprint = f"{tag}|{content_fingerprint(source)}"
         self.store = StageStore(spark, output_root, fingerprint, reuse=reuse)
         self._chopped = chopped
         self._memo: dict[str, DataFrame] = {}
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
-            self._memo[name] = self.store.stage(name, build)
+            self._memo[name] = self.store.stage(name, build, stage_variant(name, self.opts))
         return self._memo[name]
 
     def _lazy(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -221,6 +257,10 @@ class NetworkBuild:
             "road_links", lambda: TP.road_link_table(self.unique_segments(), self.opts.srid)
         )
 
+    def stage_path(self, name: str) -> str:
+        """Where a stage table of this build is stored."""
+        return self.store.path(name, stage_variant(name, self.opts))
+
     def all_stages(self) -> dict[str, DataFrame]:
         """Build (or reuse) every inspection stage and return them by name."""
         self.road_links()

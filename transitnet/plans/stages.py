@@ -1,8 +1,10 @@
 """Stage tables with completion markers, so an interrupted build can resume.
 
-Every stage is written as parquet under ``<root>/<stage>`` in overwrite mode. Its marker,
-``<root>/<stage>/_complete`` (ignored by readers, as its name starts with an underscore), holds
-the fingerprint of the input and parameters the stage was computed from. An overwrite removes
+Every stage is written as parquet under ``<root>/<stage>[/<variant>]`` in overwrite mode. The
+variant names the parameters the stage depends on, so builds that differ only in later
+parameters share their earlier stages. Its marker, ``<path>/_complete`` (ignored by readers, as
+its name starts with an underscore), holds the fingerprint of the input and parameters the
+stage was computed from. An overwrite removes
 the whole stage folder, marker included, before writing, and the marker is written again only
 after the data write has committed; so a stage whose write was cut off has no marker and is
 never taken as complete. A stage whose marker matches the current fingerprint is read back
@@ -37,39 +39,40 @@ class StageStore:
         self.reused: list[str] = []
         self.computed: list[str] = []
 
-    def path(self, stage: str) -> str:
-        return f"{self.root}/{stage}"
+    def path(self, stage: str, variant: str = "") -> str:
+        return f"{self.root}/{stage}" + (f"/{variant}" if variant else "")
 
-    def _marker(self, stage: str) -> str:
-        return f"{self.root}/{stage}/_complete"
+    def _marker(self, stage: str, variant: str = "") -> str:
+        return f"{self.path(stage, variant)}/_complete"
 
-    def _key(self, stage: str) -> str:
-        return hashlib.sha1(f"{stage}|{self.fingerprint}".encode()).hexdigest()
+    def _key(self, stage: str, variant: str = "") -> str:
+        return hashlib.sha1(f"{stage}|{variant}|{self.fingerprint}".encode()).hexdigest()
 
-    def _set_marker(self, stage: str, value: str) -> None:
+    def _set_marker(self, stage: str, variant: str, value: str) -> None:
         self.spark.createDataFrame([(value,)], "v string").coalesce(1).write.mode(
             "overwrite"
-        ).text(self._marker(stage))
+        ).text(self._marker(stage, variant))
 
-    def is_complete(self, stage: str) -> bool:
+    def is_complete(self, stage: str, variant: str = "") -> bool:
         try:
-            rows = self.spark.read.text(self._marker(stage)).collect()
+            rows = self.spark.read.text(self._marker(stage, variant)).collect()
         except AnalysisException:
             return False
-        return len(rows) == 1 and rows[0][0] == self._key(stage)
+        return len(rows) == 1 and rows[0][0] == self._key(stage, variant)
 
-    def save(self, stage: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(stage))
-        self._set_marker(stage, self._key(stage))
+    def save(self, stage: str, df: DataFrame, variant: str = "") -> DataFrame:
+        path = self.path(stage, variant)
+        df.write.mode("overwrite").parquet(path)
+        self._set_marker(stage, variant, self._key(stage, variant))
         self.computed.append(stage)
-        return self.spark.read.parquet(self.path(stage))
+        return self.spark.read.parquet(path)
 
-    def stage(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, stage: str, build: Callable[[], DataFrame], variant: str = "") -> DataFrame:
         """The stage table: reused when complete for this input, else built and written."""
-        if self.reuse and self.is_complete(stage):
+        if self.reuse and self.is_complete(stage, variant):
             self.reused.append(stage)
-            return self.spark.read.parquet(self.path(stage))
-        return self.save(stage, build())
+            return self.spark.read.parquet(self.path(stage, variant))
+        return self.save(stage, build(), variant)
 
-    def read(self, stage: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(stage))
+    def read(self, stage: str, variant: str = "") -> DataFrame:
+        return self.spark.read.parquet(self.path(stage, variant))
