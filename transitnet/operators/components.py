@@ -12,8 +12,9 @@ link each node to the lowest node it reaches within the task (a vectorised union
 star graph has the same components as the edges it replaces, and since ids along a road or
 line are mostly consecutive, long chains collapse in this one pass; the distributed rounds
 then only merge the stars across task boundaries, which takes a few rounds instead of one
-per doubling of the longest chain. A task holds one range partition, never a whole
-component.
+per doubling of the longest chain. Every round starts with the same contraction over ranges
+of node ids, which collapses the stars that the previous round left in one range. A task
+holds one range partition, never a whole component.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def component_labels(
     e = materialize(local_stars(e, "_loc" if locality else "u").distinct())
     last = _signature(e)
     for _ in range(MAX_ROUNDS):
-        e = materialize(_small_star(_large_star(e)))
+        e = materialize(_small_star(_large_star(local_stars(e))))
         sig = _signature(e)
         if sig == last:
             break
