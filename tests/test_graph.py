@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transitnet.operators.clustering import cluster_points
 from transitnet.functions.geometry import with_morton_key
 from transitnet.operators.components import _local_minimum_labels, component_labels
-from transitnet.operators.ids import dense_index
+from transitnet.operators.ids import compact_index, dense_index
 from transitnet.operators.spatial import points_near_segments
 
 SLOW = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -161,3 +161,11 @@ def test_grid_join_matches_brute_force(spark, cell):
     expected = {(p[0], s[0]) for p in pts for s in segs if dist(p[1], p[2], *s[1:]) <= 0.4}
     assert got == expected
     assert len(expected) > 40
+
+
+@SLOW
+@given(st.sets(st.integers(0, 5000), max_size=80), st.integers(1, 6))
+def test_compact_index_ranks_a_sparse_numbering(spark, values, bits):
+    df = spark.createDataFrame([(v,) for v in values], "g long")
+    got = sorted((r.g, r.id) for r in compact_index(df, "g", "id", bucket_bits=bits).collect())
+    assert got == [(v, i) for i, v in enumerate(sorted(values))]

@@ -51,3 +51,27 @@ def dense_index(
         name, (F.col("_base") + F.col("_off") + F.lit(start)).cast("long")
     )
     return out.drop("_tag", "_part", "_off", "_base")
+
+
+def compact_index(df: DataFrame, source: str, name: str = "id", bucket_bits: int = 17) -> DataFrame:
+    """Add ``name``: the 0-based rank of each row's ``source`` among all rows' values.
+
+    ``source`` must hold distinct non-negative longs taken from an existing numbering (for
+    example the dense ids of the rows that passed a filter). Values are grouped in blocks of
+    2^bucket_bits consecutive numbers: each block is ranked on its own (a window over at most
+    that many rows) and offset by the counts of the blocks before it, which form a table of
+    one row per block. No range sampling or checkpoint is needed, because the source
+    numbering is already fixed.
+    """
+    blocked = df.withColumn("_blk", F.shiftright(F.col(source), bucket_bits))
+    counts = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    ranked = blocked.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_blk").orderBy(source)) - 1
+    )
+    return (
+        ranked.join(starts, "_blk")
+        .withColumn(name, (F.col("_base") + F.col("_r")).cast("long"))
+        .drop("_blk", "_r", "_base")
+    )

@@ -46,12 +46,17 @@ def build_lines(points: DataFrame, key: str = "shape_id", order: str = "shape_pt
 
 
 def chop_point_rows(
-    points: DataFrame, key: str = "shape_id", order: str = "shape_pt_sequence"
+    points: DataFrame,
+    key: str = "shape_id",
+    order: str = "shape_pt_sequence",
+    keep_point_index: bool = False,
 ) -> DataFrame:
     """Links between consecutive points of each line, from point rows.
 
     Output: key, pos (0-based index of the link's first point in the line's ordered point
-    list, repeats counted), x1, y1, x2, y2. Zero-length links are dropped.
+    list, repeats counted), x1, y1, x2, y2. Zero-length links are dropped. With
+    ``keep_point_index`` the global number of the first point is kept as ``point_index``;
+    it orders links exactly as (key, pos) does.
     """
     pts = valid_points(points, key, order).select(
         F.col(key).alias("_k"), F.col(order).alias("_s"), "x", "y"
@@ -70,6 +75,7 @@ def chop_point_rows(
         .where((F.col("x") != F.col("x2")) | (F.col("y") != F.col("y2")))
         .join(starts, "_k")
     )
+    extra = [F.col("_g").alias("point_index")] if keep_point_index else []
     return links.select(
         F.col("_k").alias(key),
         (F.col("_g") - F.col("_g0")).cast("int").alias("pos"),
@@ -77,6 +83,7 @@ def chop_point_rows(
         F.col("y").alias("y1"),
         "x2",
         "y2",
+        *extra,
     )
 
 

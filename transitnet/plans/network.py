@@ -27,7 +27,7 @@ from transitnet.operators import lines as L
 from transitnet.operators import links as LK
 from transitnet.operators import topology as TP
 from transitnet.operators.geometry_build import project_shapes
-from transitnet.operators.ids import dense_index
+from transitnet.operators.ids import compact_index, dense_index
 from transitnet.plans.stages import StageStore, content_fingerprint
 
 # The stage tables a build writes for inspection, in build order.
@@ -99,8 +99,16 @@ def with_options(opts: NetworkOptions | None, **kw) -> NetworkOptions:
 
 
 def number_raw_links(chopped: DataFrame, key: str) -> DataFrame:
-    """Dense link ids from 0 by (key, pos); the ids decide near-duplicate survivors."""
-    return dense_index(chopped, [key, "pos"], "link_id").select(
+    """Dense link ids from 0 by (key, pos); the ids decide near-duplicate survivors.
+
+    Links chopped from point rows carry the global number of their first point, which
+    already orders them by (key, pos); they are ranked on it without another range sort.
+    """
+    if "point_index" in chopped.columns:
+        numbered = compact_index(chopped, "point_index", "link_id")
+    else:
+        numbered = dense_index(chopped, [key, "pos"], "link_id")
+    return numbered.select(
         "link_id", F.col(key).cast("string").alias("shape_id"), "pos", "x1", "y1", "x2", "y2"
     )
 
@@ -155,7 +163,11 @@ class NetworkBuild:
 
     def raw_links(self) -> DataFrame:
         def build():
-            chopped = self._chopped() if self._chopped else L.chop_point_rows(self.points())
+            chopped = (
+                self._chopped()
+                if self._chopped
+                else L.chop_point_rows(self.points(), keep_point_index=True)
+            )
             return number_raw_links(chopped, "shape_id")
 
         return self._stage("raw_links", build)
