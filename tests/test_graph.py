@@ -169,3 +169,10 @@ def test_compact_index_ranks_a_sparse_numbering(spark, values, bits):
     df = spark.createDataFrame([(v,) for v in values], "g long")
     got = sorted((r.g, r.id) for r in compact_index(df, "g", "id", bucket_bits=bits).collect())
     assert got == [(v, i) for i, v in enumerate(sorted(values))]
+
+
+def test_components_of_no_edges_and_self_loops_only(spark):
+    empty = spark.createDataFrame([], "src long, dst long")
+    assert component_labels(empty).count() == 0
+    loops = spark.createDataFrame([(5, 5), (2, 2), (5, 5)], "src long, dst long")
+    assert sorted(tuple(r) for r in component_labels(loops).collect()) == [(2, 2), (5, 5)]
