@@ -86,7 +86,9 @@ def local_stars(edges: DataFrame, locality: str = "u", num_partitions: int | Non
     """Edges (u > v) replaced by per-task stars (node, lowest node it reaches in the task).
 
     Edges are range-partitioned on ``locality`` (ties broken by u), so each task holds a
-    balanced, contiguous range of it even when one value is very common.
+    balanced, contiguous range of it even when one value is very common. A task keeps its
+    whole partition in memory (two longs per edge), so ``num_partitions`` (by default
+    ``spark.sql.shuffle.partitions``) should grow with the edge count.
     """
     parts = num_partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
