@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitnet.llm.tokens import WordEncoder, read_tokenizer
+from transitnet.llm.words import row_slices, text_buffers
 
 WINDOWS = (2048, 1024, 512, 256)
 STEP_TOKENS = 64 * 2048
 END_ID = 1
+ENCODED_BYTES = 8 << 20
 
 # A piece is (length, start, document); a document is (key, ids).
 Piece = tuple[int, int, tuple]
@@ -138,17 +140,19 @@ def _pack_task(
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     for batch in batches:
-        ids, offsets = encoder.encode(batch.column(1))
-        full, rests = [], left
-        for i, key in enumerate(batch.column(0).to_pylist()):
-            own = np.append(ids[offsets[i] : offsets[i + 1]], np.uint32(END_ID))
-            doc = (key, own)
-            whole = len(own) // windows[0] * windows[0]
-            full += [(windows[0], [(windows[0], at, doc)]) for at in range(0, whole, windows[0])]
-            if whole < len(own):
-                rests.append((len(own) - whole, whole, doc))
-        packed, left = _pack(rests, windows)
-        yield from rows(full + packed)
+        keys, texts = batch.column(0).to_pylist(), batch.column(1)
+        for first, last in row_slices(text_buffers(texts)[1], ENCODED_BYTES):
+            ids, offsets = encoder.encode(texts.slice(first, last - first))
+            full, rests = [], left
+            for i, key in enumerate(keys[first:last]):
+                own = np.append(ids[offsets[i] : offsets[i + 1]], np.uint32(END_ID))
+                doc = (key, own)
+                whole = len(own) // windows[0] * windows[0]
+                full += [(windows[0], [(windows[0], at, doc)]) for at in range(0, whole, windows[0])]
+                if whole < len(own):
+                    rests.append((len(own) - whole, whole, doc))
+            packed, left = _pack(rests, windows)
+            yield from rows(full + packed)
     if left:
         yield from rows([(windows[0], left)])
 
