@@ -64,8 +64,9 @@ def _local_minimum_labels(u: np.ndarray, v: np.ndarray):
     while True:
         m = np.minimum(lab[a], lab[b])
         new = lab.copy()
-        np.minimum.at(new, a, m)
-        np.minimum.at(new, b, m)
+        # Lower the labels' own nodes too, so that whole chains move at once.
+        for at in (a, b, lab[a], lab[b]):
+            np.minimum.at(new, at, m)
         new = new[new]
         if np.array_equal(new, lab):
             return nodes, lab
