@@ -1,5 +1,7 @@
 """Small builders for hand-made planar inputs."""
 
+import os
+
 from pyspark.sql import types as T
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -8,6 +10,10 @@ LINES = T.StructType(
 )
 
 
+def data_dir(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
 def parse_lines(text: str):
     """'0 0, 10 0; 4 1, 4 8' -> [[(0, 0), (10, 0)], [(4, 1), (4, 8)]]"""
     out = []

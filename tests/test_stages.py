@@ -42,12 +42,12 @@ def test_cut_off_stage_write_is_redone(spark, out_dir):
     first = build_from_lines(spark, lines, f"{out_dir}/clean")
     expected = _rows(first.road_links())
 
-    # A write that stopped part way leaves rows but no completion marker; here the partial
+    # A write that stopped part way leaves files that were never published; here the partial
     # table is made up for the test: only the first link, with a wrong id.
     b = build_from_lines(spark, lines, out_dir)
     b.raw_links()
     partial = b.raw_links().limit(1).withColumn("link_id", F.lit(999).cast("long"))
-    partial.write.mode("overwrite").parquet(b.stage_path("distinct_links"))
+    partial.write.parquet(b.stage_path("distinct_links") + "/cut-off")
 
     resumed = build_from_lines(spark, lines, out_dir)
     got = _rows(resumed.road_links())

@@ -25,7 +25,7 @@ from transitnet.sources import feed as FD
 from transitnet.sources.sinks import node_features, segment_features, write_features, write_table
 from transitnet.sources.street_lines import import_street_lines as _import_street_lines
 from transitnet.sources.street_lines import parse_street_lines as _parse_street_lines
-from transitnet.sources.tables import read_profile_table, read_table
+from transitnet.sources.tables import read_profile_table, read_table, table_path
 from transitnet.streaming import ingest as SI
 
 FEED_TABLES = [
@@ -149,7 +149,10 @@ def near_duplicate_pairs(spark, d):
 
 
 def simplify_lines(spark, d):
-    return default_build(spark, d).links()
+    """The links that survive simplification; every step up to them is written, midpoints included."""
+    build = default_build(spark, d)
+    build.midpoints()
+    return build.links()
 
 
 def merge_lines(spark, d):
@@ -237,7 +240,8 @@ def flatten_links(spark, d):
 
 
 def build_road_network(spark, d):
-    return default_build(spark, d).road_links()
+    """The road links of the feed's shapes, with every stage table written for inspection."""
+    return default_build(spark, d).all_stages()["road_links"]
 
 
 def resume_road_network(spark, d):
@@ -290,7 +294,7 @@ def write_stage_tables(spark, d):
     b = default_build(spark, d)
     frames = b.all_stages()
     counts = [
-        (name, int(spark.read.parquet(b.stage_path(name)).count())) for name in STAGES if name in frames
+        (name, int(frames[name].count())) for name in STAGES if name in frames
     ]
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
@@ -371,6 +375,15 @@ def service_trips_by_date(spark, d):
     return TT.service_trips_by_date(_t(spark, d, "calendar_dates"), _t(spark, d, "trips"))
 
 
+def frequency_departures(spark, d):
+    return TT.frequency_departures(_t(spark, d, "frequencies"), _t(spark, d, "trips"))
+
+
+def stop_service_by_date(spark, d):
+    tables = (_t(spark, d, name) for name in ("trips", "stop_times", "frequencies", "calendar_dates"))
+    return TT.stop_service_by_date(*tables)
+
+
 def orphan_references(spark, d):
     return TT.orphan_references(_feed(spark, d))
 
@@ -395,12 +408,12 @@ def load_feed(spark, d):
 
 def stream_stop_times(spark, d):
     out = output_root(spark, "stream_stop_times", d)
-    stream = SI.read_table_stream(spark, d, _t(spark, d, "stop_times").schema, "stop_times.parquet")
+    stream = SI.read_table_stream(spark, table_path(d, "stop_times"), _t(spark, d, "stop_times").schema)
     sink, _ = SI.stream_stop_times(spark, stream, out)
     return sink
 
 
 def stream_project_shapes(spark, d):
     out = output_root(spark, "stream_project_shapes", d)
-    stream = SI.read_table_stream(spark, d, _t(spark, d, "shapes").schema, "shapes.parquet")
+    stream = SI.read_table_stream(spark, table_path(d, "shapes"), _t(spark, d, "shapes").schema)
     return SI.stream_project_shapes(spark, stream, out)

@@ -1,20 +1,20 @@
 """Polylines: building them from points, chopping them into two-point links, closed lines.
 
 The network build never needs a whole shape in one row: ``chop_point_rows`` numbers all points
-globally (a range shuffle, see ``ids.dense_index``) and pairs each point with its successor by
-an equi-join on that unique number, so a shape holding a large share of all points is spread
+globally (a range shuffle, see ``ids.dense_index``) and pairs each point with its successor inside
+blocks of consecutive numbers, so a shape holding a large share of all points is spread
 over many tasks. ``build_lines`` produces the one-row-per-shape polyline table for inspection
 and export.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitnet.operators.ids import dense_index
 
-POINTS_TYPE = "array<struct<x:double,y:double>>"
+BLOCK_BITS = 14
 
 
 def valid_points(points: DataFrame, key: str = "shape_id", order: str = "shape_pt_sequence"):
@@ -61,19 +61,23 @@ def chop_point_rows(
     pts = valid_points(points, key, order).select(
         F.col(key).alias("_k"), F.col(order).alias("_s"), "x", "y"
     )
-    numbered = dense_index(pts, ["_k", "_s", "x", "y"], name="_g")
-    starts = numbered.groupBy("_k").agg(F.min("_g").alias("_g0"))
-    nxt = numbered.select(
-        (F.col("_g") - 1).alias("_g"),
-        F.col("_k").alias("_k2"),
-        F.col("x").alias("x2"),
-        F.col("y").alias("y2"),
+    # Points are numbered in line order, so blocks of consecutive numbers split long lines over tasks.
+    numbered = dense_index(pts, ["_k", "_s", "x", "y"], name="_g").withColumn("_b", F.shiftright("_g", BLOCK_BITS))
+    point = F.struct(F.col("_k").alias("k"), F.col("x").alias("x2"), F.col("y").alias("y2"))
+    heads = numbered.where(F.col("_g") == F.shiftleft("_b", BLOCK_BITS)).select(
+        (F.col("_b") - 1).alias("_b"), point.alias("_head")
     )
+    # Where each line begins, repeated for every block it runs through.
+    runs = numbered.groupBy("_b", "_k").agg(F.min("_g").alias("_run"))
+    starts = runs.join(runs.groupBy("_k").agg(F.min("_run").alias("_g0")), "_k").select("_b", "_k", "_g0")
     links = (
-        numbered.join(nxt, "_g")
-        .where(F.col("_k") == F.col("_k2"))
+        numbered.withColumn("_next", F.lead(point).over(Window.partitionBy("_b").orderBy("_g")))
+        .join(heads, "_b", "left")
+        .withColumn("_next", F.coalesce("_next", "_head"))
+        .where(F.col("_k") == F.col("_next.k"))
+        .select("_b", "_k", "_g", "x", "y", "_next.x2", "_next.y2")
         .where((F.col("x") != F.col("x2")) | (F.col("y") != F.col("y2")))
-        .join(starts, "_k")
+        .join(starts, ["_b", "_k"])
     )
     extra = [F.col("_g").alias("point_index")] if keep_point_index else []
     return links.select(

@@ -125,3 +125,50 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
         df = orphan_count(name, t[s], c, t[tt], tc)
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def frequency_departures(frequencies: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every departure that headway windows schedule, once for each trip and time.
+
+    A trip departs at the start of its window and then at each headway before the window's end. Windows
+    with a malformed time, without a positive headway or that end before they start schedule nothing.
+    """
+    windows = frequencies.select(
+        "trip_id", time_seconds("start_time").alias("start"), time_seconds("end_time").alias("end"), "headway_secs"
+    ).where("headway_secs > 0 AND end > start")
+    times = windows.select("trip_id", F.explode(F.expr("sequence(start, end - 1, headway_secs)")).alias("departure_secs"))
+    known = trips.select("trip_id", "route_id", "service_id").dropDuplicates(["trip_id"])
+    return times.distinct().join(known, "trip_id").select("trip_id", "route_id", "service_id", "departure_secs")
+
+
+def stop_service_by_date(
+    trips: DataFrame, stop_times: DataFrame, frequencies: DataFrame, calendar_dates: DataFrame
+) -> DataFrame:
+    """Visits of each stop on each date, with the first and last departure.
+
+    A trip with headway windows runs once for each of their departures, moved in time as a whole; any other
+    trip runs once, as timetabled. Visits are summed by service before they meet the service's dates.
+    """
+    visits = stop_times.distinct().select("trip_id", "stop_id", time_seconds("departure_time").alias("secs"))
+    departures = frequency_departures(frequencies, trips).groupBy("trip_id").agg(
+        F.count("*").alias("runs"), F.min("departure_secs").alias("first"), F.max("departure_secs").alias("last")
+    )
+    begins = visits.groupBy("trip_id").agg(F.min("secs").alias("begin"))
+    by_headway = frequencies.select("trip_id").distinct().withColumn("headway", F.lit(True))
+    runs = (
+        trips.select("trip_id", "service_id").dropDuplicates(["trip_id"])
+        .join(by_headway, "trip_id", "left").join(departures, "trip_id", "left").join(begins, "trip_id", "left")
+        .where("headway IS NULL OR runs > 0")
+        .select(
+            "trip_id", "service_id", F.coalesce("runs", F.lit(1)).alias("runs"),
+            F.when(F.col("headway"), F.col("first") - F.col("begin")).otherwise(0).alias("earliest"),
+            F.when(F.col("headway"), F.col("last") - F.col("begin")).otherwise(0).alias("latest"),
+        )
+    )
+    by_service = visits.join(runs, "trip_id").groupBy("service_id", "stop_id").agg(
+        F.sum("runs").alias("visits"), F.min(F.col("secs") + F.col("earliest")).alias("first"),
+        F.max(F.col("secs") + F.col("latest")).alias("last"),
+    )
+    return by_service.join(running_services(calendar_dates), "service_id").groupBy(F.col("date").alias("service_date"), "stop_id").agg(
+        F.sum("visits").alias("visits"), F.min("first").alias("first_departure_secs"), F.max("last").alias("last_departure_secs")
+    )

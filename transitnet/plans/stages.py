@@ -1,14 +1,10 @@
-"""Stage tables with completion markers, so an interrupted build can resume.
-
-Every stage is written as parquet under ``<root>/<stage>[/<variant>]`` in overwrite mode. The
-variant names the parameters the stage depends on, so builds that differ only in later
-parameters share their earlier stages. Its marker, ``<path>/_complete`` (ignored by readers, as
-its name starts with an underscore), holds the fingerprint of the input and parameters the
-stage was computed from. An overwrite removes
-the whole stage folder, marker included, before writing, and the marker is written again only
-after the data write has committed; so a stage whose write was cut off has no marker and is
-never taken as complete. A stage whose marker matches the current fingerprint is read back
-instead of recomputed.
+"""Stage tables that an interrupted build can resume from.
+
+Every stage is a table under ``<root>/<stage>[/<variant>]``, published whole under a key made of the
+input, the parameters and ``STAGE_VERSION``. The variant names the parameters the stage depends on,
+so builds that differ only in later parameters share their earlier stages. A stage whose latest
+table has the current key is read back instead of recomputed; a write that was cut off was never
+published and is done again.
 
 Reading a stage back after writing it also cuts the lineage, so later stages start from
 files on the shared file system rather than recomputing earlier ones.
@@ -19,10 +15,15 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitnet.sources.versions import publish, published
+
+# Raise this when an operator's results change, so that stages written before are not reused.
+STAGE_VERSION = 2
+
+
 def content_fingerprint(df: DataFrame) -> str:
     """Row count and an order-independent hash sum of all columns."""
     h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
@@ -42,37 +43,27 @@ class StageStore:
     def path(self, stage: str, variant: str = "") -> str:
         return f"{self.root}/{stage}" + (f"/{variant}" if variant else "")
 
-    def _marker(self, stage: str, variant: str = "") -> str:
-        return f"{self.path(stage, variant)}/_complete"
-
     def _key(self, stage: str, variant: str = "") -> str:
-        return hashlib.sha1(f"{stage}|{variant}|{self.fingerprint}".encode()).hexdigest()
-
-    def _set_marker(self, stage: str, variant: str, value: str) -> None:
-        self.spark.createDataFrame([(value,)], "v string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._marker(stage, variant))
+        return hashlib.sha1(f"{STAGE_VERSION}|{stage}|{variant}|{self.fingerprint}".encode()).hexdigest()
 
     def is_complete(self, stage: str, variant: str = "") -> bool:
-        try:
-            rows = self.spark.read.text(self._marker(stage, variant)).collect()
-        except AnalysisException:
-            return False
-        return len(rows) == 1 and rows[0][0] == self._key(stage, variant)
+        return published(self.spark, self.path(stage, variant), self._key(stage, variant)) is not None
 
     def save(self, stage: str, df: DataFrame, variant: str = "") -> DataFrame:
-        path = self.path(stage, variant)
-        df.write.mode("overwrite").parquet(path)
-        self._set_marker(stage, variant, self._key(stage, variant))
         self.computed.append(stage)
-        return self.spark.read.parquet(path)
+        return publish(df, self.path(stage, variant), self._key(stage, variant))
 
     def stage(self, stage: str, build: Callable[[], DataFrame], variant: str = "") -> DataFrame:
         """The stage table: reused when complete for this input, else built and written."""
-        if self.reuse and self.is_complete(stage, variant):
+        found = published(self.spark, self.path(stage, variant), self._key(stage, variant)) if self.reuse else None
+        if found is not None:
             self.reused.append(stage)
-            return self.spark.read.parquet(self.path(stage, variant))
+            return found
         return self.save(stage, build(), variant)
 
     def read(self, stage: str, variant: str = "") -> DataFrame:
-        return self.spark.read.parquet(self.path(stage, variant))
+        """The latest table of a stage, whatever it was made from."""
+        found = published(self.spark, self.path(stage, variant))
+        if found is None:
+            raise FileNotFoundError(f"no complete table at {self.path(stage, variant)}")
+        return found

@@ -12,6 +12,7 @@ from transitnet.operators.timetable import stop_time_seconds
 from transitnet.sources.profile import DEFAULT_PROFILE, text_schema
 from transitnet.streaming.sinks import batch_writer, read_sink, run_available
 
+MAX_FILES = 64
 STOP_TIMES_OUT = T.StructType(
     [
         T.StructField("trip_id", T.StringType()),
@@ -32,16 +33,12 @@ SHAPES_OUT = T.StructType(
 )
 
 
-def read_table_stream(
-    spark: SparkSession, folder: str, schema, glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """A parquet folder as a stream of new files (optionally only names matching ``glob``)."""
-    r = spark.readStream.schema(schema)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+def read_table_stream(spark: SparkSession, path: str, schema, max_files: int = MAX_FILES) -> DataFrame:
+    """A parquet table, one file or a folder of part files, as a stream of at most ``max_files`` a batch."""
+    path = path.rstrip("/")
+    # A stream takes a single file only from a pattern; this one matches the path itself.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def ingest_stop_times(stream: DataFrame, sink: str, quarantine: str, checkpoint: str) -> None:
