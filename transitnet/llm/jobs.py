@@ -13,8 +13,9 @@ from transitnet.llm.pages import extract_pages
 from transitnet.llm.packing import pack_documents
 from transitnet.llm.personal_data import BASE_KINDS, find_personal_data
 from transitnet.llm.repeats import remove_repeats
+from transitnet.llm.samples import bounded_sample
 from transitnet.llm.sharding import assign_shards
-from transitnet.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from transitnet.llm.toxicity import MAX_TRAINING_ROWS, ToxicityModel, fit_toxicity, score_toxicity
 from transitnet.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -67,8 +68,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Word scores learned from four fifths of the labelled documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    return fit_toxicity(docs.where(_fold(5) != 0).join(labels, "doc_id").select("text", "toxic"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where((_fold(5) != 0) & F.col("toxic").isNotNull())
+    # The labels are cut to the size of the training sample first, so that they can go to the texts.
+    sample = F.broadcast(bounded_sample(labels, MAX_TRAINING_ROWS))
+    return fit_toxicity(docs.join(sample, "doc_id").select("text", "toxic"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
