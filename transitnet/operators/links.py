@@ -20,6 +20,8 @@ from transitnet.functions.geometry import cell
 
 CELL_FACTOR = 0.6
 NEIGHBOUR_RANGE = 2
+# Finer cells along the side of a cell, for the search of pairs.
+FINE_CELLS = 4
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
@@ -87,66 +89,58 @@ def drop_near_duplicates(links: DataFrame, near_distance: float = 0.5) -> DataFr
 def near_duplicate_pairs(links: DataFrame, near_distance: float = 0.5) -> DataFrame:
     """Each removed link with the lowest-id link within ``near_distance`` of its midpoint.
 
-    A link that is not its cell's minimum is removed by that minimum or by something lower in
-    a neighbouring cell, so candidates from other cells are limited to ids below the cell's
-    minimum; a cell minimum is only compared with lower ids.
+    All links of a cell are within reach of the cell's lowest id, so only lower ids in the surrounding
+    cells can replace it. Those are searched by finer cells. Where two fine cells are within reach of
+    each other as a whole, the lowest id of the one settles all links of the other. Single links are only
+    compared across fine cells that the limit passes through, and only if their id is below the best
+    one settled so far. Dense cells are therefore not compared link by link.
     """
-    size = near_distance * CELL_FACTOR
-    mids = _gridded(link_midpoints(links), size)
-    cell_min = mids.groupBy("cx", "cy").agg(
-        F.min_by(F.struct("link_id", "mx", "my"), "link_id").alias("m")
-    ).select("cx", "cy", F.col("m.link_id").alias("cmin"), F.col("m.mx").alias("cmx"), F.col("m.my").alias("cmy"))
-    # Candidates per query cell: midpoints of the surrounding cells with an id below the
-    # query cell's minimum. A candidate is attached to at most 25 query cells.
-    query_cells = cell_min.select(
-        "cx", "cy", "cmin", F.explode(_neighbour_offsets()).alias("o")
-    ).select(
-        F.col("cx").alias("qx"),
-        F.col("cy").alias("qy"),
-        "cmin",
-        (F.col("cx") + F.col("o.dx")).alias("cx"),
-        (F.col("cy") + F.col("o.dy")).alias("cy"),
-    ).where(~((F.col("o.dx") == 0) & (F.col("o.dy") == 0)))
-    cands = (
-        mids.join(query_cells, ["cx", "cy"])
-        .where(F.col("link_id") < F.col("cmin"))
-        .select("qx", "qy", F.col("link_id").alias("qid"), F.col("mx").alias("qmx"), F.col("my").alias("qmy"))
+    side = near_distance * CELL_FACTOR / FINE_CELLS
+    mids = link_midpoints(links).withColumn("fx", cell("mx", side)).withColumn("fy", cell("my", side))
+    link = F.struct("link_id", "mx", "my")
+    fine = (
+        mids.groupBy("fx", "fy").agg(F.min(link).alias("low"))
+        .withColumn("cx", cell("fx", FINE_CELLS)).withColumn("cy", cell("fy", FINE_CELLS))
     )
-    d2 = F.lit(near_distance * near_distance)
-    members = mids.join(cell_min, ["cx", "cy"]).select(
-        "link_id", "mx", "my", F.col("cx").alias("qx"), F.col("cy").alias("qy"), "cmin", "cmx", "cmy"
+    cells = fine.groupBy("cx", "cy").agg(F.min("low").alias("cell_low"))
+
+    # Cells with a lower id in a surrounding cell, then the fine cells of both that may be in reach.
+    around = cells.select(F.col("cx").alias("qx"), F.col("cy").alias("qy"), "cell_low", F.explode(_neighbour_offsets()).alias("o")).select(
+        "qx", "qy", "cell_low", (F.col("qx") + F.col("o.dx")).alias("cx"), (F.col("qy") + F.col("o.dy")).alias("cy")
     )
-    dx = F.col("qmx") - F.col("mx")
-    dy = F.col("qmy") - F.col("my")
-    from_neighbours = (
-        members.join(cands, ["qx", "qy"])
-        .where(dx * dx + dy * dy <= d2)
-        .groupBy("link_id")
-        .agg(F.min_by(F.struct("qid", "qmx", "qmy"), "qid").alias("n"))
+    lower = fine.join(around, ["cx", "cy"]).where(F.col("low.link_id") < F.col("cell_low.link_id")).select(
+        F.col("qx").alias("cx"), F.col("qy").alias("cy"), F.struct("low", "fx", "fy").alias("other")
     )
-    own = members.where(F.col("link_id") != F.col("cmin")).select(
-        "link_id", "mx", "my", F.struct(F.col("cmin").alias("qid"), F.col("cmx").alias("qmx"), F.col("cmy").alias("qmy")).alias("c")
+    apart = [F.abs(F.col(c) - F.col(f"other.{c}")) for c in ("fx", "fy")]
+    farthest = side * F.hypot(*[a + 1 for a in apart])
+    nearest = side * F.hypot(*[F.greatest(a - 1, F.lit(0)) for a in apart])
+    # The small margins keep rounded cell borders on the side that is tested link by link.
+    whole = farthest <= near_distance * (1 - 1e-6)
+    settled = (
+        fine.select("fx", "fy", "cx", "cy").join(lower, ["cx", "cy"])
+        .where(nearest <= near_distance * (1 + 1e-6))
+        .groupBy("fx", "fy")
+        .agg(F.min(F.when(whole, F.col("other.low"))).alias("inner_low"), F.collect_list(F.when(~whole, F.col("other"))).alias("partly"))
     )
-    mine = members.select("link_id", "mx", "my")
     best = (
-        mine.join(own.select("link_id", "c"), "link_id", "left")
-        .join(from_neighbours, "link_id", "left")
-        .where(F.col("c").isNotNull() | F.col("n").isNotNull())
-        .select(
-            "link_id",
-            "mx",
-            "my",
-            F.when(F.col("n").isNull(), F.col("c"))
-            .when(F.col("c").isNull(), F.col("n"))
-            .when(F.col("n.qid") < F.col("c.qid"), F.col("n"))
-            .otherwise(F.col("c"))
-            .alias("b"),
-        )
+        fine.select("fx", "fy", "cx", "cy").join(cells, ["cx", "cy"]).join(settled, ["fx", "fy"], "left")
+        .select("fx", "fy", F.least("cell_low", "inner_low").alias("best"), "partly")
     )
-    ddx = F.col("b.qmx") - F.col("mx")
-    ddy = F.col("b.qmy") - F.col("my")
-    return best.select(
-        "link_id",
-        F.col("b.qid").alias("by_link_id"),
-        F.sqrt(ddx * ddx + ddy * ddy).alias("distance"),
+    single = (
+        best.select(F.col("fx").alias("qx"), F.col("fy").alias("qy"), "best", F.explode("partly").alias("other"))
+        .where(F.col("other.low.link_id") < F.col("best.link_id"))
+        .select("qx", "qy", "best", F.col("other.fx").alias("fx"), F.col("other.fy").alias("fy"))
+        .join(mids, ["fx", "fy"])
+        .where(F.col("link_id") < F.col("best.link_id"))
+        .select(F.col("qx").alias("fx"), F.col("qy").alias("fy"), link.alias("by"))
+    )
+    dx, dy = F.col("by.mx") - F.col("mx"), F.col("by.my") - F.col("my")
+    compared = mids.join(single, ["fx", "fy"]).where(dx * dx + dy * dy <= near_distance * near_distance)
+    found = (
+        mids.join(best.select("fx", "fy", F.col("best").alias("by")), ["fx", "fy"])
+        .unionByName(compared)
+        .groupBy("link_id", "mx", "my")
+        .agg(F.min("by").alias("by"))
+        .where(F.col("by.link_id") < F.col("link_id"))
     )
+    return found.select("link_id", F.col("by.link_id").alias("by_link_id"), F.sqrt(dx * dx + dy * dy).alias("distance"))
