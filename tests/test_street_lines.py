@@ -1,6 +1,9 @@
 """The external street line layer: WKT parsing, validation and import."""
 
-from transitnet.sources.street_lines import import_street_lines, parse_street_lines
+import json
+
+from transitnet.plans.network import build_from_lines
+from transitnet.sources.street_lines import import_street_lines, parse_street_lines, read_line_features
 
 SCHEMA = "line_id bigint, route_count int, geom_wkt string"
 
@@ -40,3 +43,26 @@ def test_import_rejects_and_drops_closed(spark):
     assert sorted((r.link_id, r.route_count) for r in imported.collect()) == [(1, 3), (5, None)]
     reasons = sorted((r.line_id if r.line_id is not None else -1, r.reason) for r in quarantine.collect())
     assert reasons == [(-1, "null_id"), (3, "repeated_id"), (3, "repeated_id"), (4, "invalid_geometry")]
+
+
+def test_geojson_lines_become_a_network(spark, out_dir):
+    def feature(kind, coordinates, **properties):
+        return json.dumps({"type": "Feature", "geometry": {"type": kind, "coordinates": coordinates}, "properties": properties})
+
+    rows = [
+        feature("LineString", [[20, 0], [30, 0], [30, 10]], link_id=7),
+        feature("MultiLineString", [[[0, 0], [10, 0]], [[10, 0, 5], [20, 0, 5]]], link_id=3),
+        feature("Point", [1, 2], link_id=1),
+        feature("LineString", [[1, 2]], link_id=2),
+        feature("LineString", [[1, 2], [None, 3]], link_id=2),
+        "",
+        "no feature",
+    ]
+    with open(f"{out_dir}/lines.geojson", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(rows))
+    lines = read_line_features(spark, f"{out_dir}/lines.geojson")
+    got = [(r.line_id, r.feature_id, [tuple(p) for p in r.points]) for r in lines.orderBy("line_id").collect()]
+    assert got == [(0, 3, [(0, 0), (10, 0)]), (1, 3, [(10, 0), (20, 0)]), (2, 7, [(20, 0), (30, 0), (30, 10)])]
+    links = build_from_lines(spark, lines, f"{out_dir}/network", key="line_id").road_links()
+    ends = sorted((r.x1, r.y1, r.x2, r.y2) for r in links.collect())
+    assert ends == [(0, 0, 10, 0), (10, 0, 20, 0), (20, 0, 30, 0), (30, 0, 30, 10)]

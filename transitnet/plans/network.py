@@ -29,6 +29,7 @@ from transitnet.operators import topology as TP
 from transitnet.operators.geometry_build import project_shapes
 from transitnet.operators.ids import compact_index, dense_index
 from transitnet.plans.stages import StageStore, content_fingerprint
+from transitnet.sources.feed import read_feed
 
 # The stage tables a build writes for inspection, in build order.
 STAGES = [
@@ -292,3 +293,19 @@ def build_from_lines(
     return NetworkBuild(
         spark, src, output_root, opts, reuse=reuse, chopped=lambda: L.chop_polylines(src), tag=tag
     )
+
+
+def build_from_feed(
+    spark: SparkSession,
+    feed_folder: str,
+    output_root: str,
+    profile=None,
+    opts: NetworkOptions | None = None,
+    reuse: bool = True,
+) -> NetworkBuild:
+    """A build over the shapes of a GTFS folder of text files; ``road_links()`` runs it.
+
+    ``profile`` declares the columns of the files, and ``opts.srid`` the UTM zone to project to.
+    """
+    shapes = read_feed(spark, feed_folder, profile)["shapes"]
+    return NetworkBuild(spark, shapes, output_root, opts, reuse=reuse, tag="feed")

@@ -1,11 +1,12 @@
-"""An external street centre-line layer (WKT lines in planar metres) as network input."""
+"""External line layers in planar metres (WKT tables, GeoJSON files) as network input."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitnet.functions.wkt import parse_linestring
+from transitnet.operators.ids import dense_index
 from transitnet.operators.lines import drop_closed_lines
 
 
@@ -52,3 +53,24 @@ def import_street_lines(street_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "line_id", "route_count", "n_points", "reason"
     )
     return imported, quarantine
+
+
+def read_line_features(spark: SparkSession, path: str, id_property: str = "link_id") -> DataFrame:
+    """line_id, feature_id and points of every line in newline-delimited GeoJSON (one feature per line of text).
+
+    Each part of a MultiLineString is a line of its own. Lines are numbered from 0 by their feature's
+    integer ``id_property`` (null sorts first and is allowed) and by part. Other geometries, lines of fewer
+    than two points or with missing coordinates, and text that is no feature are left out.
+    """
+    kind, coordinates = F.get_json_object("value", "$.geometry.type"), F.get_json_object("value", "$.geometry.coordinates")
+    parts = F.when(kind == "LineString", F.concat(F.lit("["), coordinates, F.lit("]"))).when(kind == "MultiLineString", coordinates)
+    lines = spark.read.text(path).select(
+        F.get_json_object("value", f"$.properties.{id_property}").try_cast("long").alias("feature_id"),
+        F.xxhash64("value").alias("feature"),
+        F.posexplode(F.from_json(parts, "array<array<array<double>>>")).alias("part", "line"),
+    )
+    points = F.transform("line", lambda p: F.struct(F.get(p, F.lit(0)).alias("x"), F.get(p, F.lit(1)).alias("y")))
+    usable = lines.withColumn("points", points).where(
+        (F.size("points") >= 2) & F.forall("points", lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    )
+    return dense_index(usable, ["feature_id", "feature", "part"], "line_id").select("line_id", "feature_id", "points")
