@@ -3,7 +3,7 @@
 import json
 
 from transitnet.plans.network import build_from_lines
-from transitnet.sources.street_lines import import_street_lines, parse_street_lines, read_line_features
+from transitnet.sources.street_lines import import_line_features, import_street_lines, parse_street_lines, read_line_features
 
 SCHEMA = "line_id bigint, route_count int, geom_wkt string"
 
@@ -66,3 +66,18 @@ def test_geojson_lines_become_a_network(spark, out_dir):
     links = build_from_lines(spark, lines, f"{out_dir}/network", key="line_id").road_links()
     ends = sorted((r.x1, r.y1, r.x2, r.y2) for r in links.collect())
     assert ends == [(0, 0, 10, 0), (10, 0, 20, 0), (20, 0, 30, 0), (30, 0, 30, 10)]
+
+
+def test_geojson_import_keeps_what_it_rejects(spark, out_dir):
+    rows = [
+        '{"type":"Feature","properties":{"link_id":1},"geometry":{"type":"MultiLineString","coordinates":[[[0,0],[9.5,0]],[[0,0],[9.5,0]],[[1,1]]]}}',
+        '{ "geometry": {"coordinates": [[0, 0], [5, 0], [0, 0]], "type": "LineString"}, "properties": {"link_id": 2} }',
+        '{"type":"Feature","properties":{"link_id":null},"geometry":{"type":"LineString","coordinates":[[0,0],[1,0]]}}',
+        '{"type":"Feature","properties":{"link_id":4},"geometry":null}',
+    ]
+    with open(f"{out_dir}/lines.geojson", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(rows))
+    imported, quarantine = import_line_features(spark, f"{out_dir}/lines.geojson")
+    assert [(r.link_id, r.n_points, [tuple(p) for p in r.points]) for r in imported.collect()] == [(1, 2, [(0, 0), (9.5, 0)])] * 2
+    rejected = sorted((r.feature, r.part, r.reason) for r in quarantine.collect())
+    assert rejected == sorted([(rows[0], 2, "invalid_geometry"), (rows[2], 0, "null_id"), (rows[3], None, "invalid_geometry")])

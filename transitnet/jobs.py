@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from transitnet.operators import diagnostics as DG
 from transitnet.operators import links as LK
+from transitnet.operators import service as SV
 from transitnet.operators import timetable as TT
 from transitnet.operators import topology as TP
+from transitnet.operators.crossings import unjoined_crossings as _unjoined_crossings
 from transitnet.operators.geometry_build import project_shapes as _project_shapes
 from transitnet.operators.geometry_build import project_stops as _project_stops
 from transitnet.operators.lines import build_lines, chop_polylines, polyline_length
 from transitnet.operators.merge import merge_lines as _merge_lines
+from transitnet.operators.reach import distance_to_sources
 from transitnet.plans.network import STAGES, NetworkBuild, NetworkOptions
 from transitnet.session import output_root
 from transitnet.sources import feed as FD
@@ -313,6 +316,38 @@ def road_network_components(spark, d):
     return DG.road_network_components(default_build(spark, d).road_links())
 
 
+def unjoined_crossings(spark, d):
+    """Road links that cross without a common node, where the network may lack a junction."""
+    return _unjoined_crossings(default_build(spark, d).road_links())
+
+
+# -- service on the network ------------------------------------------------------------------
+
+
+def road_links_per_route(spark, d):
+    """How many shapes and trips of each route pass over each road link."""
+    return SV.links_per_route(default_build(spark, d).link_shapes(), _t(spark, d, "trips"))
+
+
+def link_route_counts(spark, d):
+    """The number of routes on every road link, also written as a line layer that can be imported again."""
+    counts = SV.route_counts(default_build(spark, d).road_links(), road_links_per_route(spark, d))
+    layer = counts.select(F.col("new_id").alias("line_id"), "route_count", F.col("link_geom").alias("geom_wkt"))
+    written = write_table(layer, f"{output_root(spark, 'link_route_counts', d)}/link_layer")
+    return written.select(F.col("line_id").alias("new_id"), "route_count", F.col("geom_wkt").alias("link_geom"))
+
+
+def stop_to_node_snap(spark, d):
+    """The nearest node of the road network within 30 m of every stop."""
+    return SV.snap_stops(project_stops(spark, d), SV.road_nodes(default_build(spark, d).road_links()))
+
+
+def road_distance_to_stop(spark, d):
+    """How far every node of the road network is from the nearest stop, along the roads."""
+    starts = stop_to_node_snap(spark, d).where("node_id is not null").select("node_id", F.col("stop_id").alias("source"))
+    return distance_to_sources(along_build(spark, d).road_links(), starts).withColumnRenamed("source", "stop_id")
+
+
 def export_nodes_geojson(spark, d):
     root = output_root(spark, "export_nodes_geojson", d)
     feats = node_features(default_build(spark, d).nodes())

@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from transitnet.operators import lines as L
 from transitnet.operators import links as LK
 from transitnet.operators import topology as TP
-from transitnet.operators.geometry_build import project_shapes
+from transitnet.operators.geometry_build import project_shapes, project_stops
 from transitnet.operators.ids import compact_index, dense_index
+from transitnet.operators.service import shapes_over_links
 from transitnet.plans.stages import StageStore, content_fingerprint
-from transitnet.sources.feed import read_feed
+from transitnet.sources.feed import quarantine_feed_rows, read_feed
+from transitnet.sources.versions import publish
 
 # The stage tables a build writes for inspection, in build order.
 STAGES = [
@@ -266,6 +268,13 @@ class NetworkBuild:
             "road_links", lambda: TP.road_link_table(self.unique_segments(), self.opts.srid)
         )
 
+    def link_shapes(self) -> DataFrame:
+        """Every pair of a road link and a shape that passes over it."""
+        return self._stage(
+            "link_shapes",
+            lambda: shapes_over_links(self.road_links(), self.raw_links(), self.opts.near_distance),
+        )
+
     def stage_path(self, name: str) -> str:
         """Where a stage table of this build is stored."""
         return self.store.path(name, stage_variant(name, self.opts))
@@ -309,3 +318,19 @@ def build_from_feed(
     """
     shapes = read_feed(spark, feed_folder, profile)["shapes"]
     return NetworkBuild(spark, shapes, output_root, opts, reuse=reuse, tag="feed")
+
+
+def run_feed_folder(
+    spark: SparkSession, feed_folder: str, output_root: str, profile=None, opts: NetworkOptions | None = None
+) -> DataFrame:
+    """Turn a GTFS folder of text files into the road links, with everything on the way written to ``output_root``.
+
+    Writes ``quarantine`` (malformed and over-long values, which don't stop the run), ``projected_stops``, the
+    stage tables under ``stages``, and ``road_links``, which replaces the earlier table only when all else is done.
+    """
+    opts, root = opts or NetworkOptions(), output_root.rstrip("/")
+    tables = read_feed(spark, feed_folder, profile)
+    publish(quarantine_feed_rows(tables, profile), f"{root}/quarantine")
+    publish(project_stops(tables["stops"], opts.source_srid, opts.srid), f"{root}/projected_stops")
+    build = NetworkBuild(spark, tables["shapes"], f"{root}/stages", opts, tag="feed")
+    return publish(build.all_stages()["road_links"], f"{root}/road_links")

@@ -55,6 +55,20 @@ def import_street_lines(street_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return imported, quarantine
 
 
+def _feature_lines(spark: SparkSession, path: str, id_property: str) -> DataFrame:
+    """feature_id, the feature's text, part, points and usable: a row for every line, or one for a feature without any."""
+    kind, coordinates = F.get_json_object("value", "$.geometry.type"), F.get_json_object("value", "$.geometry.coordinates")
+    parts = F.when(kind == "LineString", F.concat(F.lit("["), coordinates, F.lit("]"))).when(kind == "MultiLineString", coordinates)
+    lines = spark.read.text(path).select(
+        F.get_json_object("value", f"$.properties.{id_property}").try_cast("long").alias("feature_id"),
+        F.col("value").alias("feature"),
+        F.posexplode_outer(F.from_json(parts, "array<array<array<double>>>")).alias("part", "line"),
+    )
+    points = F.transform("line", lambda p: F.struct(F.get(p, F.lit(0)).alias("x"), F.get(p, F.lit(1)).alias("y")))
+    usable = (F.size("points") >= 2) & F.forall("points", lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    return lines.withColumn("points", points).withColumn("usable", F.coalesce(usable, F.lit(False))).drop("line")
+
+
 def read_line_features(spark: SparkSession, path: str, id_property: str = "link_id") -> DataFrame:
     """line_id, feature_id and points of every line in newline-delimited GeoJSON (one feature per line of text).
 
@@ -62,15 +76,21 @@ def read_line_features(spark: SparkSession, path: str, id_property: str = "link_
     integer ``id_property`` (null sorts first and is allowed) and by part. Other geometries, lines of fewer
     than two points or with missing coordinates, and text that is no feature are left out.
     """
-    kind, coordinates = F.get_json_object("value", "$.geometry.type"), F.get_json_object("value", "$.geometry.coordinates")
-    parts = F.when(kind == "LineString", F.concat(F.lit("["), coordinates, F.lit("]"))).when(kind == "MultiLineString", coordinates)
-    lines = spark.read.text(path).select(
-        F.get_json_object("value", f"$.properties.{id_property}").try_cast("long").alias("feature_id"),
-        F.xxhash64("value").alias("feature"),
-        F.posexplode(F.from_json(parts, "array<array<array<double>>>")).alias("part", "line"),
-    )
-    points = F.transform("line", lambda p: F.struct(F.get(p, F.lit(0)).alias("x"), F.get(p, F.lit(1)).alias("y")))
-    usable = lines.withColumn("points", points).where(
-        (F.size("points") >= 2) & F.forall("points", lambda p: p["x"].isNotNull() & p["y"].isNotNull())
-    )
+    usable = _feature_lines(spark, path, id_property).where("usable").withColumn("feature", F.xxhash64("feature"))
     return dense_index(usable, ["feature_id", "feature", "part"], "line_id").select("line_id", "feature_id", "points")
+
+
+def import_line_features(spark: SparkSession, path: str, id_property: str = "link_id") -> tuple[DataFrame, DataFrame]:
+    """(imported links, quarantine) of a newline-delimited GeoJSON layer, read like ``read_line_features``.
+
+    Imported links have link_id, n_points and points, one row for each open line; the parts of one feature
+    share its id. The quarantine keeps the text of every feature that has no id, and of every line that is
+    not usable, with the reason.
+    """
+    lines = _feature_lines(spark, path, id_property)
+    reason = F.when(F.col("feature_id").isNull(), "null_id").when(~F.col("usable"), "invalid_geometry")
+    judged = lines.withColumn("reason", reason)
+    imported = drop_closed_lines(judged.where("reason is null")).select(
+        F.col("feature_id").alias("link_id"), F.size("points").alias("n_points"), "points"
+    )
+    return imported, judged.where("reason is not null").select("feature_id", "part", "reason", "feature")
