@@ -169,6 +169,22 @@ def test_fingerprints_and_next_documents(spark, odd):
     assert add_next(add_fingerprints(odd, build_lexicon(odd), {"text": "print"}), "doc_id", {"print": "n"}).count() == len(ODD)
 
 
+def test_fingerprints_tell_texts_apart_by_every_lexicon_term(spark):
+    # Made-up texts: pairs of lexicon terms, words that occur once, signs only, and many copies of one text.
+    made = [f"w{i} w{(i + 1) % 40}" for i in range(40)] + ["once", "only here", "!!", "??", ""] + ["copied passage"] * 30
+    docs = spark.createDataFrame(list(enumerate(made)), ROWS)
+    found = add_fingerprints(docs, build_lexicon(docs), {"text": "print"}).collect()
+    prints = {r.text: r.print for r in found}
+    assert len(set(prints.values())) == len(prints) == 46
+    assert [t for t, p in prints.items() if not p.strip("-")] == [""]
+
+
+def test_copies_do_not_push_terms_out_of_the_lexicon(spark):
+    made = [f"w{i} w{(i + 1) % 40}" for i in range(40)]
+    once, often = (build_lexicon(spark.createDataFrame(list(enumerate(made + made[:1] * n)), ROWS)).first()[0] for n in (0, 50))
+    assert once == often and any(once)
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><style>p</style><script>var a='</p>';</script></head><body><nav><a href=/x>Menu</a></nav>"
