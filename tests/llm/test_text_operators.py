@@ -12,7 +12,7 @@ from transitnet.llm.benchmarks import benchmark_matches, closest_match
 from transitnet.llm.fingerprints import add_fingerprints, add_next, build_lexicon, likeness
 from transitnet.llm.language import fit_language_model, identify_language
 from transitnet.llm.packing import pack_documents
-from transitnet.llm.pages import extract_pages
+from transitnet.llm.pages import extract_pages, main_text
 from transitnet.llm.personal_data import find_personal_data, mask_personal_data
 from transitnet.llm.sharding import assign_shards, lookup_table
 from transitnet.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
@@ -199,3 +199,14 @@ def test_main_text_of_pages(spark):
     assert found[12] == "Story 12"
     assert found[90] == found[91] == "" and found[92] == "text < only"
     assert not re.search("Menu|Buy|Name|Me too", " ".join(found.values()))
+
+
+def test_names_around_and_on_an_article_do_not_drop_it():
+    keep = lambda html: main_text(html, lambda token: False)
+    assert keep("<main class='content has-sidebar'><p>Story</main>") == "Story"
+    assert keep("<article class='post comments-open share'><p>Story</article>") == "Story"
+    assert keep("<div class='layout-with-sidebar'><p>Story</div><div class=sidebar>Links</div>") == "Story"
+    assert keep("<div class=sidebar><div id=widget><p>Lead<main><p>Story</main></div></div><div class=share>Send</div>") == "Story"
+    assert keep("<main><div class=sidebar><article class=share><p>Story</article></div><div class=widget><article>More</article></div></main>") == "Story\nMore"
+    assert keep("<main><article><p>Story</article><div id=comments><article><p>Me too</article></div></main>") == "Story"
+    assert keep("<article><p>Story<div class=comments><article class=comment><p>Me too</article></div></article>") == "Story"

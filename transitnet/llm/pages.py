@@ -38,7 +38,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
     "h5 h6 header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements, and words in class, id or role, that hold no main text.
+# Elements, and whole names in class, id or role, that hold no main text.
 OTHER_ELEMENTS = frozenset("nav header footer aside form button select dialog menu head".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
@@ -46,35 +46,43 @@ OTHER_NAMES = frozenset(
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 MAIN_ELEMENTS = frozenset(["article", "main"])
+# Names of elements whose articles answer or follow an earlier one.
+FOLLOWING_NAMES = frozenset("comment comments disqus related replies reply".split())
 
 
 class _Open:
-    """An element that has not ended: its name, the hash of its place, and what its text counts as."""
+    """An element: its name, the hash of its place, and what its text counts as.
 
-    __slots__ = ("name", "place", "other", "main")
+    ``named`` tells whether its class, id or role calls it other than main text. That is withdrawn if an
+    article or main element turns up inside, so it holds only when the page has ended. ``follows`` tells
+    whether articles inside are comments on an earlier or outer one, or teasers beside it.
+    """
+
+    __slots__ = ("name", "place", "around", "other", "main", "named", "follows", "holds_main")
 
-    def __init__(self, name: str, place: int, other: bool, main: bool):
-        self.name, self.place, self.other, self.main = name, place, other, main
+    def __init__(self, name: str, place: int, around: _Open | None = None):
+        self.name, self.place, self.around = name, place, around
+        self.other = self.main = self.named = self.follows = self.holds_main = False
 
 
-def page_tokens(html: str) -> Iterator[tuple[int, str | None, bool, bool, bool]]:
+def page_tokens(html: str) -> Iterator[tuple[int, str | None, bool, _Open]]:
     """Tags and texts of a page in order.
 
-    Yields (hash of the token in its place, text or None for a tag, starts a block, is main, is other).
+    Yields (hash of the token in its place, text or None for a tag, starts a block, the element).
     Elements end with their end tag or with that of an element around them; a paragraph also ends where
     the next block starts.
     """
-    stack = [_Open("", 0, False, False)]
-    at, breaks = 0, True
+    stack = [_Open("", 0)]
+    at, breaks, had_article = 0, True, False
 
     def text(end: int):
         nonlocal breaks
         top = stack[-1]
         if end > at and not (raw := html[at:end]).isspace():
-            yield xxhash.xxh3_64_intdigest(raw, seed=top.place), raw, breaks, top.main, top.other
+            yield xxhash.xxh3_64_intdigest(raw, seed=top.place), raw, breaks, top
             breaks = False
         elif end > at and not breaks:
-            yield 0, " ", False, top.main, top.other
+            yield 0, " ", False, top
 
     end_of_tag = 0
     for tag in iter(lambda: _TAG.search(html, end_of_tag), None):
@@ -90,7 +98,7 @@ def page_tokens(html: str) -> Iterator[tuple[int, str | None, bool, bool, bool]]
                 del stack[depth:]
             continue
         if name == "br" and not breaks:
-            yield 0, " ", False, stack[-1].main, stack[-1].other
+            yield 0, " ", False, stack[-1]
         if name in VOID or tag[3].endswith("/") and name not in BLOCKS:
             continue
         if name in BLOCKS:
@@ -101,12 +109,24 @@ def page_tokens(html: str) -> Iterator[tuple[int, str | None, bool, bool, bool]]
             ends = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end_of_tag = ends.end() if ends else len(html)
             continue
-        names = {w for m in _NAMES.finditer(tag[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in tag[3] else set()
+        named = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(tag[3])).lower() if "=" in tag[3] else ""
         top = stack[-1]
-        place = xxhash.xxh3_64_intdigest(" ".join([name, *sorted(names)]), seed=top.place)
-        other = top.other or name in OTHER_ELEMENTS or (name not in ("html", "body") and not names.isdisjoint(OTHER_NAMES))
-        stack.append(_Open(name, place, other, top.main or name in MAIN_ELEMENTS))
-        yield place, None, True, False, False
+        place = xxhash.xxh3_64_intdigest(" ".join([name, *sorted(set(_WORD.findall(named)))]), seed=top.place)
+        names = set(named.split())
+        new = _Open(name, place, top)
+        new.other = name in OTHER_ELEMENTS
+        new.main = top.main or name in MAIN_ELEMENTS
+        new.follows = top.follows or name == "article" or had_article and not names.isdisjoint(FOLLOWING_NAMES)
+        had_article |= name == "article"
+        if name == "main" or name == "article" and not top.follows:
+            around = top
+            while around and not around.holds_main:
+                around.holds_main, around.named = True, False
+                around = around.around
+        else:
+            new.named = name not in ("html", "body") and not names.isdisjoint(OTHER_NAMES)
+        stack.append(new)
+        yield place, None, True, new
     yield from text(len(html))
 
 
@@ -118,9 +138,11 @@ def main_text(html: str, is_template) -> str:
     """
     found: dict[bool, list[list[str]]] = {True: [], False: []}
     open_block = {True: False, False: False}
-    for token, text, breaks, main, other in page_tokens(html):
+    for token, text, breaks, element in list(page_tokens(html)):
         if text is None:
+            element.other |= element.named or element.around.other
             continue
+        main, other = element.main, element.other
         if breaks:
             open_block = {True: False, False: False}
         if other or not main and token and is_template(token):
