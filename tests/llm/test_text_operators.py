@@ -210,3 +210,11 @@ def test_names_around_and_on_an_article_do_not_drop_it():
     assert keep("<main><div class=sidebar><article class=share><p>Story</article></div><div class=widget><article>More</article></div></main>") == "Story\nMore"
     assert keep("<main><article><p>Story</article><div id=comments><article><p>Me too</article></div></main>") == "Story"
     assert keep("<article><p>Story<div class=comments><article class=comment><p>Me too</article></div></article>") == "Story"
+
+
+def test_copies_of_a_page_are_not_its_template(spark):
+    # Made-up pages without an article element: one page stored many times, and another one.
+    story = "<body><div><h1>Head</h1><p>First</p><p>Second</p></div></body>"
+    made = [(i, f"http://c.org/{i}", story) for i in range(9)] + [(9, "http://c.org/9", "<body><div><p>Other</p></div></body>")]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {**dict.fromkeys(range(9), "Head\nFirst\nSecond"), 9: "Other"}

@@ -162,17 +162,20 @@ def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The token hashes of each page as raw bytes."""
+    for batch in batches:
+        tokens = [np.array([t for t, *_ in page_tokens(html or "") if t], np.uint64).tobytes() for html in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.binary())], ["host", "page", "tokens"])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each host and token of a batch: pages, and a sum over pages that tells occurrence vectors apart."""
     for batch in batches:
-        hosts, tokens, pages = [], [], []
-        for i, html in enumerate(batch.column(2).to_pylist()):
-            own = [t for t, *_ in page_tokens(html or "") if t]
-            tokens.append(np.array(own, np.uint64))
-            pages.append(np.full(len(own), i))
+        own = [np.frombuffer(t, np.uint64) for t in batch.column(2).to_pylist()]
         host = batch.column(0).to_numpy().view(np.uint64)
         page = mix(batch.column(1).to_numpy().view(np.uint64))
-        token, row = np.concatenate(tokens or [np.empty(0, np.uint64)]), np.concatenate(pages or [np.empty(0, np.int64)])
+        token, row = np.concatenate([np.empty(0, np.uint64), *own]), np.repeat(np.arange(len(own)), [len(t) for t in own])
         each, counts = np.unique(np.stack([token, row.astype(np.uint64)]), axis=1, return_counts=True)
         token, row = each[0], each[1].astype(np.int64)
         weight = mix(page[row] + counts.astype(np.uint64)) >> np.uint64(24)
@@ -191,13 +194,16 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """(host, token) of every host's template, from pages with ``host``, ``page`` and ``html``.
 
+    ``page`` is the same for equal html; copies of a page count once for each host.
     Tokens are grouped by occurrence vector. A class is valid if it occurs on most pages of its host and
     has several tokens; since a token's hash includes its place, valid classes nest inside each other as
     their elements do.
     """
-    counted = pages.select("host", "page", "html").mapInArrow(_occurrences, "host long, token long, pages long, vector long")
+    # Copies collapse before they move, and only token hashes do.
+    distinct = pages.select("host", "page", "html").mapInArrow(_tokens, "host long, page long, tokens binary").dropDuplicates(["host", "page"])
+    counted = distinct.select("host", "page", "tokens").mapInArrow(_occurrences, "host long, token long, pages long, vector long")
     tokens = counted.groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
+    sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
     frequent = tokens.join(sizes, "host").where(F.col("pages") >= F.greatest(F.lit(LEAST_PAGES), F.col("all_pages") * LEAST_SHARE))
     valid = frequent.groupBy("host", "vector").agg(F.count("*").alias("tokens")).where(F.col("tokens") >= LEAST_TOKENS)
     return frequent.join(valid, ["host", "vector"]).select("host", "token")
@@ -219,12 +225,12 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", text:
     """Pages with the main text of their html in a column, one line for each block of text.
 
     Character references are decoded and white space inside a block is one space. Null and empty pages have
-    an empty text. Pages with a null url, or one without a host, share a template. Repeated pages count as
-    often as they occur. An input column with the name of the new one is replaced.
+    an empty text. Pages with a null url, or one without a host, share a template. Pages of a host
+    with equal html count once towards its template. An input column with the name of the new one is replaced.
     """
     keyed = pages.withColumn("_host", F.xxhash64(_host(F.col(url))))
     template = deduce_templates(
-        keyed.select(F.col("_host").alias("host"), F.xxhash64(url, html).alias("page"), F.col(html).alias("html"))
+        keyed.select(F.col("_host").alias("host"), F.xxhash64(html).alias("page"), F.col(html).alias("html"))
     )
     template = template.select("host", F.expr("(token ^ host) & 9223372036854775807").alias("token")).persist()
     blocks = template.count() // BLOCK_TOKENS + 1
