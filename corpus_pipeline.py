@@ -30,9 +30,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the lowest id of each class of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
+    """The document with the lowest id of each class of near duplicates.
+
+    Documents without an id come after all others. Rows equal in id and text are one document.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_key", key)
+    kept = near_duplicates(keyed, "_key").where("_key = class_id").select("_key").distinct()
+    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from transitnet.llm.near_duplicates import near_duplicates, prefix_length
 from transitnet.llm.repeats import remove_repeats
 
@@ -70,3 +71,20 @@ def test_repeats_match_brute_force(spark):
 
 def test_repeats_of_an_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], ROWS)).count() == 0
+
+
+def test_repeats_beside_null_and_shared_keys(spark):
+    draw = random.Random(9)
+    passage, *own = ("".join(draw.choice("abcdefgh ") for _ in range(150)) for _ in range(6))
+    # Keys that a float can't hold, a null key, and one key for two different texts.
+    rows = [(2**60 + 1, passage), (2**60 + 3, own[0] + passage), (None, own[1] + passage), (None, own[2]), (7, own[3] + passage), (7, own[4])]
+    found = remove_repeats(spark.createDataFrame(rows, ROWS).coalesce(1)).collect()
+    assert {r.text: bytes(r.kept).decode() for r in found} == {passage: passage} | {t: t.removesuffix(passage) for _, t in rows[1:]}
+
+
+def test_near_duplicate_stage_keeps_rows_with_null_and_shared_ids(spark):
+    words = lambda start: " ".join(f"w{i}" for i in range(start, start + 60))
+    rows = [(1, words(0)), (2, words(0) + " end"), (None, words(100)), (None, words(100)), (None, words(200)), (None, words(0) + " more"),
+            (5, words(300)), (5, words(400)), (5, words(400)), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, ROWS), "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, {rows[i] for i in (0, 2, 4, 6, 7, 9)}))

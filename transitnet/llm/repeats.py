@@ -28,6 +28,7 @@ BLOCK_BYTES = 1_000_000
 # An anchor with more different segments is compared window by window, each routed by its own hash.
 MOST_SEGMENTS = 2_000
 REPEAT, COMPARE, COMPARE_WINDOWS = 0, 1, 2
+MOST_BROADCAST_ROWS = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -303,6 +304,30 @@ def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(out, kind)
 
 
+def _numbered(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Documents with a number in ``_doc`` that is never null and differs between different texts.
+
+    It is the key where that tells texts apart. Other rows get numbers above all keys, from their texts.
+    """
+    numbered = docs.withColumn("_doc", F.col(key).cast("long"))
+    own = F.xxhash64(F.coalesce(text, F.lit("")))
+    keys = numbered.groupBy("_doc").agg((F.min(own) < F.max(own)).alias("shared"))
+    unclear = F.col("shared") | F.col("_doc").isNull()
+    last, n_unclear = keys.agg(F.max("_doc"), F.count_if(unclear)).first()
+    if not n_unclear:
+        return numbered
+    last = last or 0
+    room = 2**63 - 1 - last
+    if room < 2**32:
+        raise ValueError(f"keys up to {last} leave no numbers for rows with a null or shared key")
+    shared = keys.where(F.col("shared") & F.col("_doc").isNotNull()).select(F.col("_doc").alias("_shared"))
+    if n_unclear <= MOST_BROADCAST_ROWS:
+        shared = F.broadcast(shared)
+    above = F.lit(last) + 1 + F.pmod(own, F.lit(room))
+    joined = numbered.join(shared, F.col("_doc") == F.col("_shared"), "left")
+    return joined.withColumn("_doc", F.when(F.col("_doc").isNull() | F.col("_shared").isNotNull(), above).otherwise(F.col("_doc"))).drop("_shared")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_BYTES) -> DataFrame:
     """Documents without the bytes of any ``least``-byte string that also starts earlier.
 
@@ -310,11 +335,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     judged on the whole input and never cross documents. Adds ``kept`` (binary: a cut may split a
     character), ``n_removed`` and ``n_spans``, the number of separate cuts; input columns with these names
     are replaced. Null texts count as empty. Rows with the same key and text count as one document and
-    are all cut alike. ``least`` is at least 64.
+    are all cut alike. Rows with a null key, or with a key that different texts share, come after all
+    others, in an order that depends on their texts alone. ``least`` is at least 64.
     """
     if least < 2 * ANCHOR_BYTES:
         raise ValueError(f"passages have at least {2 * ANCHOR_BYTES} bytes")
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    docs = _numbered(docs, key, text)
+    texts = docs.select(F.col("_doc").alias("doc"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // TASK_BYTES + 1
     packed = texts.mapInArrow(partial(_find_segments, buckets=buckets, least=least, anchor=ANCHOR_BYTES), _PACKED)
@@ -328,7 +355,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     compared = cut.repartition(buckets, "bucket").mapInArrow(partial(_compare_segments, least=least), places)
     repeats = matched.where(F.col("kind") == REPEAT).unionByName(compared)
     spans = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("_spans")).withColumnRenamed("doc", "_doc")
-    joined = docs.join(spans, F.col(key).cast("long") == F.col("_doc"), "left")
+    joined = docs.join(spans, "_doc", "left")
     cleaned = joined.withColumn("_cleaned", F.arrow_udf(_without, "kept binary, n_removed long, n_spans long")(F.col(text), F.col("_spans")))
     added = {name: F.col("_cleaned")[name] for name in ("kept", "n_removed", "n_spans")}
     return cleaned.withColumns(added).drop("_cleaned", "_spans", "_doc")
