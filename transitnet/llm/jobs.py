@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from transitnet.llm.benchmarks import benchmark_matches
 from transitnet.llm.fingerprints import add_fingerprints, add_next, build_lexicon, likeness
+from transitnet.llm.fill_in_middle import fill_in_middle, restore_text
 from transitnet.llm.language import fit_language_model, identify_language
+from transitnet.llm.lexical_search import search_documents
 from transitnet.llm.near_duplicates import near_duplicates
 from transitnet.llm.pages import extract_pages
 from transitnet.llm.packing import pack_documents
@@ -15,6 +17,7 @@ from transitnet.llm.personal_data import BASE_KINDS, find_personal_data
 from transitnet.llm.repeats import remove_repeats
 from transitnet.llm.samples import bounded_sample
 from transitnet.llm.sharding import assign_shards
+from transitnet.llm.shared_passages import remove_shared_passages
 from transitnet.llm.toxicity import MAX_TRAINING_ROWS, ToxicityModel, fit_toxicity, score_toxicity
 from transitnet.sources.tables import read_table
 
@@ -127,3 +130,25 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of earlier documents, and a digest of the others."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_shared_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest in wording to every benchmark item, to see what a model may have read of it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return search_documents(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def middle_filling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of both directions."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    made = fill_in_middle(docs)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
