@@ -167,11 +167,12 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     shared = seeds.groupBy("seed").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("passage") == F.max("passage")).alias("alike")
     )
-    met = materialize(seeds.join(shared.where("first < last"), "seed"))
+    # Written first, so that Spark can split the rows of a very common seed between tasks when it joins them.
+    met = materialize(seeds.join(materialize(shared.where("first < last")), "seed"))
 
     # Of equal passages around a seed only the first can hold anything new.
     differing = met.where("not alike")
-    leading = differing.groupBy("seed", "passage").agg(F.min("doc").alias("lead"))
+    leading = materialize(differing.groupBy("seed", "passage").agg(F.min("doc").alias("lead")))
     differing = differing.join(leading, ["seed", "passage"])
     found = differing.where("doc = lead").groupBy("doc", "version").agg(F.collect_list(F.struct("start", "size")).alias("found"))
     extended = texts.join(found, ["doc", "version"]).mapInArrow(partial(_extend_seeds, least=least), f"{place}, match long")
