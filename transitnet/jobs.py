@@ -22,6 +22,7 @@ from transitnet.operators.geometry_build import project_stops as _project_stops
 from transitnet.operators.lines import build_lines, chop_polylines, polyline_length
 from transitnet.operators.merge import merge_lines as _merge_lines
 from transitnet.operators.reach import distance_to_sources
+from transitnet.operators.stop_positions import stop_positions, trip_patterns
 from transitnet.plans.network import STAGES, NetworkBuild, NetworkOptions
 from transitnet.session import output_root
 from transitnet.sources import feed as FD
@@ -348,6 +349,12 @@ def road_distance_to_stop(spark, d):
     return distance_to_sources(along_build(spark, d).road_links(), starts).withColumnRenamed("source", "stop_id")
 
 
+def stop_positions_on_shapes(spark, d):
+    """How far along its shape every stop of every trip pattern lies."""
+    patterns = trip_patterns(_t(spark, d, "trips"), _t(spark, d, "stop_times"), project_stops(spark, d))
+    return stop_positions(patterns, build_lines_job(spark, d))
+
+
 def export_nodes_geojson(spark, d):
     root = output_root(spark, "export_nodes_geojson", d)
     feats = node_features(default_build(spark, d).nodes())
