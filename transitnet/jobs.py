@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitnet.operators import diagnostics as DG
+from transitnet.operators import journeys as JR
 from transitnet.operators import links as LK
 from transitnet.operators import service as SV
 from transitnet.operators import timetable as TT
@@ -426,6 +427,21 @@ def stop_service_by_date(spark, d):
     return TT.stop_service_by_date(*tables)
 
 
+def vehicles_in_service(spark, d):
+    """How many trips are under way at every moment of each date."""
+    return JR.vehicles_in_service(*(_t(spark, d, name) for name in ("trips", "stop_times", "frequencies", "calendar_dates")))
+
+
+def earliest_arrivals(spark, d, date=20260915, secs=8 * 3600):
+    """How early every stop can be reached from the busiest stop of the date, leaving at 8 o'clock."""
+    trips, stop_times, frequencies, dates = (_t(spark, d, name) for name in ("trips", "stop_times", "frequencies", "calendar_dates"))
+    visits = TT.stop_service_by_date(trips, stop_times, frequencies, dates.where(F.col("date") == date))
+    busiest = visits.where("stop_id is not null").orderBy(F.desc("visits"), "stop_id").select("stop_id").first()
+    if busiest is None:
+        return spark.createDataFrame([], "stop_id string, arrival_secs double")
+    return JR.earliest_arrivals(trips, stop_times, frequencies, dates, project_stops(spark, d), busiest[0], date, secs)
+
+
 def orphan_references(spark, d):
     return TT.orphan_references(_feed(spark, d))
 

@@ -42,6 +42,7 @@ TABLE_JOBS = [
     "service_trips_by_date",
     "orphan_references",
     "quarantine_feed_rows",
+    "vehicles_in_service",
 ]
 
 
