@@ -17,15 +17,17 @@ from transitnet.operators import links as LK
 from transitnet.operators import service as SV
 from transitnet.operators import timetable as TT
 from transitnet.operators import topology as TP
+from transitnet.operators.centre_lines import centre_lines
 from transitnet.operators.crossings import unjoined_crossings as _unjoined_crossings
 from transitnet.operators.geometry_build import project_shapes as _project_shapes
 from transitnet.operators.geometry_build import project_stops as _project_stops
+from transitnet.operators.ids import dense_index
 from transitnet.operators.lines import build_lines, chop_polylines, polyline_length
 from transitnet.operators.merge import merge_lines as _merge_lines
 from transitnet.operators.reach import distance_to_sources
 from transitnet.operators.stop_positions import stop_positions, trip_patterns
 from transitnet.plans.network import STAGES, NetworkBuild, NetworkOptions
-from transitnet.session import output_root
+from transitnet.session import materialize, output_root
 from transitnet.sources import feed as FD
 from transitnet.sources.sinks import node_features, segment_features, write_features, write_table
 from transitnet.sources.street_lines import import_street_lines as _import_street_lines
@@ -318,6 +320,18 @@ def road_network_components(spark, d):
     return DG.road_network_components(default_build(spark, d).road_links())
 
 
+def parallel_centre_lines(spark, d):
+    """One centre line per street, however many shapes run along it, written as a table of links."""
+    build = default_build(spark, d)
+    # A shape that never leaves its first point has no links, but a place.
+    first = F.element_at("points", 1)
+    still = build.lines().where(F.forall("points", lambda p: p == first)).select(first.alias("p"))
+    places = still.select(*[F.col(f"p.{c[0]}").alias(c) for c in ("x1", "y1", "x2", "y2")])
+    lines = centre_lines(build.distinct_links().select("x1", "y1", "x2", "y2").unionByName(places))
+    numbered = dense_index(materialize(lines), ["x1", "y1", "x2", "y2"], "link_id").select("link_id", "x1", "y1", "x2", "y2")
+    return write_table(numbered, f"{output_root(spark, 'parallel_centre_lines', d)}/centre_lines")
+
+
 def unjoined_crossings(spark, d):
     """Road links that cross without a common node, where the network may lack a junction."""
     return _unjoined_crossings(default_build(spark, d).road_links())
