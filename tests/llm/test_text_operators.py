@@ -212,6 +212,18 @@ def test_names_around_and_on_an_article_do_not_drop_it():
     assert keep("<article><p>Story<div class=comments><article class=comment><p>Me too</article></div></article>") == "Story"
 
 
+def test_untidy_attributes_and_compound_names():
+    keep = lambda html: main_text(html, lambda token: False)
+    assert keep("<p title=don't>Story one.</p><p>It's here.</p><p>End</p>") == "Story one.\nIt's here.\nEnd"
+    assert keep('<p class="a"">Story</p>') == keep("<p title='a > b' class = \"c>d\">Story</p>") == "Story"
+    assert keep("<p class='never closed>Story</p>") == "Story"
+    for name in ("comment-list", "ad-slot", "cookie-banner", "post_comments"):
+        assert keep(f"<article><p>Story<div class={name}><p>Other</p></div></article>") == "Story"
+        assert keep(f"<div class={name}>Other</div><div><p>Story</div>") == "Story"
+    assert keep("<div class='no-sidebar comments-open'><p>Story</div>") == "Story"
+    assert keep("<header>Site</header><article><header><h1>Head</h1></header><p>Story</article>") == "Head\nStory"
+
+
 def test_copies_of_a_page_are_not_its_template(spark):
     # Made-up pages without an article element: one page stored many times, and another one.
     story = "<body><div><h1>Head</h1><p>First</p><p>Second</p></div></body>"

@@ -25,7 +25,8 @@ LEAST_SHARE = 0.8
 LEAST_TOKENS = 2
 BLOCK_TOKENS = 4_000_000
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A quote opens an attribute's value only right after an equals sign.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -38,18 +39,30 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
     "h5 h6 header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements, and whole names in class, id or role, that hold no main text.
+# Elements, and names in class, id or role, that hold no main text.
 OTHER_ELEMENTS = frozenset("nav header footer aside form button select dialog menu head".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies reply "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that make a compound name say something about an element's surroundings, as in "has-sidebar".
+STATE_WORDS = frozenset("closed disabled enabled has no off on open with without".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
 # Names of elements whose articles answer or follow an earlier one.
 FOLLOWING_NAMES = frozenset("comment comments disqus related replies reply".split())
 
 
+def _plain_names(named: str) -> set[str]:
+    """The names in a text, and the first and last words of compound ones such as "comment-list"."""
+    names = set(named.split())
+    for name in list(names):
+        words = _WORD.findall(name)
+        if len(words) > 1 and STATE_WORDS.isdisjoint(words):
+            names |= {words[0], words[-1]}
+    return names
+
+
 class _Open:
     """An element: its name, the hash of its place, and what its text counts as.
 
@@ -112,9 +125,10 @@ def page_tokens(html: str) -> Iterator[tuple[int, str | None, bool, _Open]]:
         named = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(tag[3])).lower() if "=" in tag[3] else ""
         top = stack[-1]
         place = xxhash.xxh3_64_intdigest(" ".join([name, *sorted(set(_WORD.findall(named)))]), seed=top.place)
-        names = set(named.split())
+        names = _plain_names(named)
         new = _Open(name, place, top)
-        new.other = name in OTHER_ELEMENTS
+        # The header of an article holds its headline.
+        new.other = name in OTHER_ELEMENTS and not (name == "header" and top.main)
         new.main = top.main or name in MAIN_ELEMENTS
         new.follows = top.follows or name == "article" or had_article and not names.isdisjoint(FOLLOWING_NAMES)
         had_article |= name == "article"
@@ -226,7 +240,8 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", text:
 
     Character references are decoded and white space inside a block is one space. Null and empty pages have
     an empty text. Pages with a null url, or one without a host, share a template. Pages of a host
-    with equal html count once towards its template. An input column with the name of the new one is replaced.
+    with equal html count once towards its template; a host with fewer than ``LEAST_PAGES`` different pages
+    has none, so only the names of elements tell its main text. An input column with the name of the new one is replaced.
     """
     keyed = pages.withColumn("_host", F.xxhash64(_host(F.col(url))))
     template = deduce_templates(
