@@ -8,7 +8,7 @@ import pytest
 
 from helpers import data_dir, lines_df
 from transitnet import jobs
-from transitnet.operators.crossings import unjoined_crossings
+from transitnet.operators.crossings import join_crossings, unjoined_crossings
 from transitnet.operators.reach import distance_to_sources
 from transitnet.operators.service import links_per_route, road_nodes, route_counts, shapes_over_links, snap_stops
 from transitnet.plans.network import build_from_lines
@@ -95,6 +95,29 @@ def test_touching_and_overlapping_links_do_not_cross(spark):
     assert sorted(tuple(r) for r in got) == [(0, 3, 3.0, 0.0), (2, 3, 3.0, 0.0)]
 
 
+def test_joined_crossings_leave_none_and_keep_every_link_whole(spark):
+    rng = random.Random(9)
+    places = {i: (600000 + rng.uniform(0, 60), 4940000 + rng.uniform(0, 60)) for i in range(60)}
+    # Three links through one point, one that ends half a millimetre past another, and one that crosses none.
+    places |= {100: (600100, 4940000), 101: (600110, 4940010), 102: (600100, 4940010), 103: (600110, 4940000), 104: (600105, 4939990), 105: (600105, 4940020)}
+    places |= {110: (600200, 4940000), 111: (600210, 4940000), 112: (600205, 4940009), 113: (600205, 4939999.9995), 120: (0, 0), 121: (5, 0)}
+    pairs = [tuple(rng.sample(range(60), 2)) for _ in range(40)] + [(100, 101), (102, 103), (104, 105), (110, 111), (112, 113), (120, 121)]
+    given = roads(spark, places, pairs)
+    joined = join_crossings(given)
+    pieces = sorted(joined.collect(), key=lambda r: (r.link_id, r.ordinal))
+    assert unjoined_crossings(joined.withColumnRenamed("link_id", "parent").selectExpr("monotonically_increasing_id() new_id", "*")).isEmpty()
+    known = dict(places)
+    for i, (a, b) in enumerate(pairs):
+        own = [r for r in pieces if r.link_id == i]
+        assert [r.ordinal for r in own] == list(range(1, len(own) + 1)) and (own[0].from_node, own[-1].to_node) == (a, b)
+        assert all(r.to_node == s.from_node for r, s in zip(own, own[1:]))
+        assert sum(math.dist((r.x1, r.y1), (r.x2, r.y2)) for r in own) == pytest.approx(math.dist(places[a], places[b]), abs=1e-6)
+        for r in own:
+            assert known.setdefault(r.from_node, (r.x1, r.y1)) == (r.x1, r.y1) and known.setdefault(r.to_node, (r.x2, r.y2)) == (r.x2, r.y2)
+    assert len({r.to_node for r in pieces if r.link_id in (40, 41, 42)} - {101, 103, 105}) == 1
+    assert [r.to_node for r in pieces if r.link_id == 43] == [113, 111] and [r.link_id for r in pieces].count(44) == [r.link_id for r in pieces].count(45) == 1
+
+
 def test_route_counts_can_be_imported_again(spark):
     d = data_dir("sf0.001")
     counts = jobs.link_route_counts(spark, d)

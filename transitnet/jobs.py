@@ -18,6 +18,7 @@ from transitnet.operators import service as SV
 from transitnet.operators import timetable as TT
 from transitnet.operators import topology as TP
 from transitnet.operators.centre_lines import centre_lines
+from transitnet.operators.crossings import join_crossings
 from transitnet.operators.crossings import unjoined_crossings as _unjoined_crossings
 from transitnet.operators.geometry_build import project_shapes as _project_shapes
 from transitnet.operators.geometry_build import project_stops as _project_stops
@@ -337,6 +338,12 @@ def unjoined_crossings(spark, d):
     return _unjoined_crossings(default_build(spark, d).road_links())
 
 
+def crossings_joined_network(spark, d):
+    """The road network with a node at every crossing, written as a table."""
+    joined = join_crossings(along_build(spark, d).road_links())
+    return write_table(joined, f"{output_root(spark, 'crossings_joined_network', d)}/road_pieces")
+
+
 # -- service on the network ------------------------------------------------------------------
 
 
