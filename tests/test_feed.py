@@ -29,6 +29,16 @@ def test_listing_maps_names_and_flags_unknown(spark, out_dir):
     }
 
 
+def test_a_folder_of_part_files_counts_as_one_file(spark, out_dir):
+    rows = [(f"s{i}", f'Stop, "{i}"', "" if i % 2 else None) for i in range(9)]
+    parts = spark.createDataFrame(rows, "stop_id string, stop_code string, stop_name string").repartition(3)
+    blank = [F.lit(None).cast("string").alias(c) for c in ("stop_lat", "stop_lon", "stop_url", "location_type", "parent_station", "wheelchair_boarding")]
+    parts.select("*", *blank).write.options(header=True, extension="txt", escape='"', emptyValue='""').csv(f"{out_dir}/sub/stops.txt")
+    assert [tuple(r) for r in FD.list_feed_files(spark, out_dir).collect()] == [("sub/stops.txt", "stops", True)]
+    got = FD.read_feed(spark, out_dir)["stops"].select("stop_id", "stop_code", "stop_name").collect()
+    assert sorted(map(tuple, got)) == rows
+
+
 def test_quoting_nulls_and_empty_strings(spark, out_dir):
     # Made-up stops for the test, with quoted commas, doubled quotes, a line break, CRLF and a BOM.
     text = (
