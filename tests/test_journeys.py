@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from transitnet.operators.journeys import earliest_arrivals
+from transitnet.operators.journeys import complete_stop_times, earliest_arrivals
 
 TODAY = 20260915
 
@@ -68,3 +68,38 @@ def test_arrivals_match_a_search_in_order_of_time(spark, seed):
     expected = searched(stops, runs, "s0", 8 * 3600, 240)
     assert {r.stop_id: pytest.approx(r.arrival_secs) for r in found} == expected
     assert len(found) == len(expected) > 10
+
+
+def test_missing_times_are_filled_by_distance_or_rows(spark):
+    rng = random.Random(11)
+    at = {f"s{i}": (rng.randrange(900), rng.randrange(900)) for i in range(12)} | {"same": (5, 5), "also": (5, 5)}
+    rows = []
+    for trip in range(60):
+        now = 30_000
+        for order in range(rng.randrange(1, 12)):
+            now += rng.randrange(10, 300)
+            stop = rng.choice(["same", "also"]) if trip % 7 == 0 else rng.choice([*at, *at, "unknown"])
+            rows.append((f"t{trip}", order, stop, *rng.choice([(None, None), (None, None), (now, now + 5), (now, None), (None, now)])))
+    expected = []
+    for trip in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == trip]
+        for i, (_, order, stop, a, d) in enumerate(own):
+            low = next((k for k in range(i - 1, -1, -1) if own[k][3:] != (None, None)), None)
+            high = next((k for k in range(i + 1, len(own)) if own[k][3:] != (None, None)), None)
+            arrival, departure = (d if a is None else a), (a if d is None else d)
+            if arrival is None and low is not None and high is not None:
+                begin, end = own[low][4] or own[low][3], own[high][3] or own[high][4]
+                places = [at.get(r[2]) for r in own[low : high + 1]]
+                steps = [0] * (high - low) if None in places else [math.dist(p, q) for p, q in zip(places, places[1:])]
+                share = sum(steps[: i - low]) / sum(steps) if sum(steps) else (i - low) / (high - low)
+                arrival = departure = begin + share * (end - begin)
+            expected.append((trip, order, stop, arrival, departure, None in (a, d) and arrival is not None))
+    given = [(t, o, s, clock(a), clock(d) or "25:99:00") for t, o, s, a, d in rows]
+    found = complete_stop_times(
+        spark.createDataFrame(given + given[:20], "trip_id string, stop_sequence int, stop_id string, arrival_time string, departure_time string"),
+        spark.createDataFrame([(s, *map(float, p)) for s, p in at.items()] + [("unknown", None, None)], "stop_id string, x double, y double"),
+    ).collect()
+    assert len(found) == len(expected) and sum(r.filled for r in found) > 100
+    for got, want in zip(sorted(found), sorted(expected, key=lambda r: r[:3]), strict=True):
+        assert tuple(got)[:3] == want[:3] and got.filled == want[5]
+        assert (got.arrival_secs, got.departure_secs) == (want[3:5] if want[3] is None else pytest.approx(want[3:5]))

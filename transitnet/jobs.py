@@ -448,6 +448,11 @@ def stop_service_by_date(spark, d):
     return TT.stop_service_by_date(*tables)
 
 
+def complete_stop_times(spark, d):
+    """Stop times with those that the timetable leaves out filled in by distance."""
+    return JR.complete_stop_times(_t(spark, d, "stop_times"), project_stops(spark, d))
+
+
 def vehicles_in_service(spark, d):
     """How many trips are under way at every moment of each date."""
     return JR.vehicles_in_service(*(_t(spark, d, name) for name in ("trips", "stop_times", "frequencies", "calendar_dates")))

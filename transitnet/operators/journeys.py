@@ -23,6 +23,43 @@ def stop_visits(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def complete_stop_times(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """Stop times with the missing ones filled in: trip_id, stop_sequence, stop_id, arrival_secs, departure_secs, filled.
+
+    A missing arrival or departure equals the other. Where both are missing, they share a time between the
+    departure before and the arrival after them, in proportion to the straight distances from stop to stop,
+    or to the number of rows where a position is unknown or nothing is travelled. Rows before the first or
+    after the last time of a trip stay without. Malformed times count as missing, identical rows once.
+    ``stops`` has projected coordinates.
+    """
+    places = stops.where("x is not null and y is not null").groupBy("stop_id").agg(F.min(F.struct("x", "y")).alias("at"))
+    rows = stop_visits(stop_times).join(places, "stop_id", "left")
+    way = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id", "arrival", "departure")
+    before, after = way.rowsBetween(Window.unboundedPreceding, -1), way.rowsBetween(1, Window.unboundedFollowing)
+    last = F.lag("at").over(way)
+    rows = rows.withColumns({"row": F.row_number().over(way), "step": distance("at.x", "at.y", last["x"], last["y"])}).withColumns(
+        {"metres": F.sum(F.coalesce("step", F.lit(0.0))).over(way), "gaps": F.sum(F.col("step").isNull().cast("int")).over(way)}
+    )
+    timed = F.coalesce("arrival", "departure").isNotNull()
+
+    def stretch_end(time: str, other: str):
+        return F.when(timed, F.struct(F.coalesce(time, other).alias("secs"), "row", "metres", "gaps"))
+
+    rows = rows.withColumns(
+        {"a": F.last(stretch_end("departure", "arrival"), True).over(before), "b": F.first(stretch_end("arrival", "departure"), True).over(after)}
+    )
+    by_rows = (F.col("row") - F.col("a.row")) / (F.col("b.row") - F.col("a.row"))
+    by_metres = F.try_divide(F.col("metres") - F.col("a.metres"), F.col("b.metres") - F.col("a.metres"))
+    share = F.coalesce(F.when(F.col("a.gaps") == F.col("b.gaps"), by_metres), by_rows)
+    between = F.col("a.secs") + share * (F.col("b.secs") - F.col("a.secs"))
+    full = {"arrival_secs": F.coalesce("arrival", "departure", between), "departure_secs": F.coalesce("departure", "arrival", between)}
+    missing = F.col("arrival").isNull() | F.col("departure").isNull()
+    return rows.select(
+        "trip_id", "stop_sequence", "stop_id", *[time.cast("double").alias(name) for name, time in full.items()],
+        (missing & full["arrival_secs"].isNotNull()).alias("filled"),
+    )
+
+
 def scheduled_runs(trips: DataFrame, visits: DataFrame, frequencies: DataFrame) -> DataFrame:
     """trip_id, service_id and ``shift``: how many seconds after its timetable each run of a trip goes.
 

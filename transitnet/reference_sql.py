@@ -33,6 +33,9 @@ NETWORK_JOBS = [
     "stage_counts",
 ]
 
+# Jobs that return lists, or sums whose last digits depend on the order of addition.
+GROUPED_JOBS = ["build_geometry", "collapse_nodes_exact", "node_link_sets", "link_nodes"]
+
 TABLE_JOBS = [
     "stop_time_seconds",
     "trip_arrivals",

@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 VERSIONS = "written long, key string, folder string"
 
 
-def publish(df: DataFrame, path: str, key: str = "") -> DataFrame:
-    """Replace the table at ``path`` and return it as read back; ``key`` tells what it was made from."""
+def publish(df: DataFrame, path: str, key: str = "", kind: str = "parquet") -> DataFrame:
+    """Replace the table at ``path`` and return it as read back; ``key`` tells what it was made from.
+
+    ``kind`` is the file format; lines of text are published like any table.
+    """
     spark, folder = df.sparkSession, uuid.uuid4().hex
-    df.write.parquet(f"{path}/{folder}")
+    df.write.format(kind).save(f"{path}/{folder}")
     version = spark.createDataFrame([(time.time_ns(), key, folder)], VERSIONS)
     version.coalesce(1).write.mode("append").json(f"{path}/_versions")
-    return spark.read.parquet(f"{path}/{folder}")
+    return spark.read.format(kind).load(f"{path}/{folder}")
 
 
-def published(spark: SparkSession, path: str, key: str | None = None) -> DataFrame | None:
+def published(spark: SparkSession, path: str, key: str | None = None, kind: str = "parquet") -> DataFrame | None:
     """The latest complete table at ``path``, or None if there is none or it has another key."""
     try:
         latest = spark.read.schema(VERSIONS).json(f"{path}/_versions").orderBy("written", ascending=False).first()
@@ -33,4 +36,4 @@ def published(spark: SparkSession, path: str, key: str | None = None) -> DataFra
         return None
     if latest is None or key is not None and latest["key"] != key:
         return None
-    return spark.read.parquet(f"{path}/{latest['folder']}")
+    return spark.read.format(kind).load(f"{path}/{latest['folder']}")
