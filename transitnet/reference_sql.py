@@ -34,7 +34,7 @@ NETWORK_JOBS = [
 ]
 
 # Jobs that return lists, or sums whose last digits depend on the order of addition.
-GROUPED_JOBS = ["build_geometry", "collapse_nodes_exact", "node_link_sets", "link_nodes"]
+GROUPED_JOBS = ["build_geometry", "collapse_nodes_exact", "node_link_sets", "link_nodes", "shape_quality_report"]
 
 TABLE_JOBS = [
     "stop_time_seconds",
