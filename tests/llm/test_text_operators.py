@@ -85,6 +85,32 @@ def test_personal_data_positions_and_masks(spark, odd):
     assert [r.spans for r in find_personal_data(odd).collect()] == [[]] * len(ODD)
 
 
+def test_personal_data_far_into_long_texts(spark):
+    # Made-up contact data, in texts with many more matches than one run of positions holds.
+    draw = random.Random(9)
+    parts = ["a.b@c.org", "x@y.z_w@v.u", "10.2.3.4", "999.1.1.1", "4111 1111 1111 1111", "call +1 (555) 010-9999", "514 555-1234", "\U0001f600 é", "\n"]
+    rows = [(i, " ".join(draw.choice(parts) for _ in range(n))) for i, n in enumerate([1, 5, 300, 3000])]
+    docs = spark.createDataFrame(rows, ROWS)
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(n) < 256 for n in v.split("."))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= sum(c.isdigit() for c in v) <= 15),
+    }
+    for r in find_personal_data(docs).collect():
+        text = rows[r.doc_id][1]
+        assert all(text[s.start : s.end] == s.value for s in r.spans)
+        for kind, (pattern, valid) in plain.items():
+            expected = [m.span() for m in re.finditer(pattern, text) if valid(m[0])]
+            assert [(s.start, s.end) for s in r.spans if s.kind == kind] == expected
+        out, at = [], 0
+        for start, end, kind in sorted((s.start, s.end, s.kind) for s in r.spans):
+            if start >= at:
+                out += [text[at:start], f"[{kind.upper()}]"]
+            at = max(at, end)
+        assert masked[r.doc_id] == "".join(out) + text[at:]
+
+
 def test_maximal_segments_match_the_recursive_definition():
     def split(values, low, high):
         best = max(((sum(values[i:j]), i - j, -i, i, j) for i in range(low, high) for j in range(i + 1, high + 1)), default=(0,))

@@ -7,12 +7,16 @@ pattern alone defines start at or above the threshold; weaker ones need their co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+CHUNK_CHARS = 256
+RUN_LENGTH = 256
 
 # Possessive quantifiers and the checks for a run's start keep each pattern linear in the text.
 # They match what the plain greedy patterns match.
@@ -73,34 +77,70 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value worked out once, and not again for every element of an array."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """0, then ``join`` of all values up to each one; ``values`` must be bound.
+
+    The results are gathered in short runs, since every addition to an array copies it.
+    """
+    def run(found, number):
+        last = F.element_at(F.element_at(found, -1), -1)
+        own = F.slice(values, number * RUN_LENGTH + 1, F.lit(RUN_LENGTH))
+        joined = F.aggregate(own, F.array(last), lambda acc, v: F.concat(acc, F.array(join(F.element_at(acc, -1), v))))
+        return F.concat(found, F.array(F.slice(joined, 2, RUN_LENGTH)))
+
+    runs = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / RUN_LENGTH).cast("int"))
+    zero = F.array(F.array(F.lit(0).cast("long")))
+    return F.when(F.size(values) > 0, F.flatten(F.aggregate(runs, zero, run))).otherwise(F.flatten(zero))
+
+
+def _chunks(text: Column) -> Column:
+    """The text in chunks of equal length, so that a place far into it is found without reading up to it."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text in chunks; none if they don't lie in that order."""
+    first = F.floor(start / CHUNK_CHARS).cast("int")
+    n_chunks = F.floor((end - 1) / CHUNK_CHARS).cast("int") - first + 1
+    near = F.array_join(F.slice(chunks, first + 1, F.greatest(n_chunks, F.lit(0))), "")
+    return F.substr(near, (start % CHUNK_CHARS + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+
+
 def _spans_of(kind: str, text: Column) -> Column:
     """Valid spans of one kind in text order, from the lengths of the matches and of what lies between them."""
-    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    between = F.split(text, PATTERNS[kind], -1)
-    empty = F.expr(f"cast(array() as array<{SPAN}>)")
-
-    def place(acc, pair):
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        near = F.substr(
-            text, F.greatest(start - CONTEXT_CHARS + 1, F.lit(1)).cast("int"), (end - start + 2 * CONTEXT_CHARS).cast("int")
+    def place(matches):
+        steps = F.zip_with(
+            F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(matches)), matches,
+            lambda gap, value: (F.length(gap) + F.length(value)).cast("long"),
         )
+        ends = _bound(steps, lambda own: _running(own, lambda at, step: at + step))
+        return _bound(ends, lambda own: F.transform(matches, lambda value, i: F.struct(
+            (F.get(own, i + 1) - F.length(value)).alias("start"), F.get(own, i + 1).alias("end"), value.alias("value")
+        )))
+
+    def score(chunks, span):
+        before = _cut(chunks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        near = F.concat(before, span["value"], _cut(chunks, span["end"], span["end"] + CONTEXT_CHARS))
         bonus = F.when(F.lower(near).rlike(CONTEXT[kind]), CONTEXT_BONUS).otherwise(0.0)
-        score = F.least(F.lit(SCORES[kind]) + bonus, F.lit(1.0))
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"),
-            pair["value"].alias("value"),
+        return F.struct(
+            F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
+            F.least(F.lit(SCORES[kind]) + bonus, F.lit(1.0)).alias("score"), span["value"].alias("value"),
         )
-        own = F.when(_is_valid(kind, pair["value"]), F.filter(F.array(span), lambda s: s["score"] >= THRESHOLD))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.coalesce(own, empty)).cast(f"array<{SPAN}>").alias("spans"))
-
-    pairs = F.zip_with(
-        F.slice(between, F.lit(1), F.size(matches)), matches, lambda g, v: F.struct(g.alias("gap"), v.alias("value"))
-    )
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    placed = F.aggregate(pairs, start, place, lambda acc: acc["spans"])
+
+    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    placed = _bound(matches, lambda found: F.when(F.size(found) > 0, place(found)))
+    valid = F.filter(placed, lambda span: _is_valid(kind, span["value"]))
+    scored = _bound(valid, lambda spans: F.when(F.size(spans) > 0, _bound(
+        _chunks(text), lambda chunks: F.transform(spans, lambda span: score(chunks, span))
+    )))
     searched = F.instr(text, _NEEDS[kind]) > 0 if kind in _NEEDS else text.rlike("[0-9]")
-    return F.when(searched & (F.size(matches) > 0), placed).otherwise(empty)
+    strong = F.filter(F.when(searched, scored), lambda span: span["score"] >= THRESHOLD)
+    return F.coalesce(strong.cast(f"array<{SPAN}>"), F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def personal_spans(text: Column, kinds: tuple[str, ...] = tuple(PATTERNS)) -> Column:
@@ -124,18 +164,22 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Where spans overlap, the one that starts first gives the name and all of them are covered. Null
     texts stay null, other columns and repeated rows stay as they are.
     """
-    found = docs.withColumn("_spans", F.array_sort(F.transform(
-        personal_spans(F.col(text)), lambda s: F.struct(s["start"], s["end"], s["kind"])
-    )))
+    own = F.col(text)
+    spans = F.array_sort(F.transform(personal_spans(own), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def cover(spans, chunks, covered):
+        def piece(span, i):
+            at = F.get(covered, i)
+            name = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] < at, "").otherwise(F.concat(_cut(chunks, at, span["start"]), name))
+
+        rest = _cut(chunks, F.element_at(covered, -1), F.length(own).cast("long"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    def mask(spans):
+        covered = _bound(F.transform(spans, lambda s: s["end"]), lambda ends: _running(ends, F.greatest))
+        return F.when(F.size(spans) > 0, _bound(
+            _chunks(own), lambda chunks: _bound(covered, lambda until: cover(spans, chunks, until))
+        )).otherwise(own)
 
-    def cover(acc, s):
-        gap = F.substr(F.col(text), (acc["at"] + 1).cast("int"), F.greatest(s["start"] - acc["at"], F.lit(0)).cast("int"))
-        name = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        out = F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], gap, name))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        F.col("_spans"), start, cover, lambda acc: F.concat(acc["out"], F.substr(F.col(text), (acc["at"] + 1).cast("int")))
-    )
-    return found.withColumn(text, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text))).select(*docs.columns)
+    return docs.withColumn(text, _bound(spans, mask)).select(*docs.columns)
