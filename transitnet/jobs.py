@@ -26,6 +26,7 @@ from transitnet.operators.ids import dense_index
 from transitnet.operators.lines import build_lines, chop_polylines, polyline_length
 from transitnet.operators.merge import merge_lines as _merge_lines
 from transitnet.operators.reach import distance_to_sources
+from transitnet.operators.simplify import simplify_alike
 from transitnet.operators.stop_positions import stop_positions, trip_patterns
 from transitnet.plans.network import STAGES, NetworkBuild, NetworkOptions
 from transitnet.session import materialize, output_root
@@ -128,6 +129,11 @@ def build_lines_job(spark, d):
     return default_build(spark, d).lines()
 
 
+def simplified_shapes(spark, d):
+    """The lines of all shapes without the points they don't need; shared streets stay identical."""
+    return simplify_alike(build_lines_job(spark, d), NetworkOptions.snap_tolerance)
+
+
 def chop_lines(spark, d):
     return default_build(spark, d).raw_links().select("shape_id", "pos", "x1", "y1", "x2", "y2")
 
