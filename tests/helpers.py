@@ -1,6 +1,7 @@
 """Small builders for hand-made planar inputs."""
 
 import os
+import re
 
 from pyspark.sql import types as T
 
@@ -29,3 +30,9 @@ def parse_lines(text: str):
 def lines_df(spark, text: str):
     rows = [(f"{i:03d}", [{"x": x, "y": y} for x, y in pts]) for i, pts in enumerate(parse_lines(text))]
     return spark.createDataFrame(rows, LINES)
+
+
+def shuffles(df) -> list[str]:
+    """The columns of every shuffle in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return re.findall(r"Exchange (?:hash|range)partitioning\(([^\n]*)", plan)

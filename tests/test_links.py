@@ -4,9 +4,10 @@ import math
 import random
 
 import pytest
+from helpers import shuffles
 
 from transitnet.operators.diagnostics import road_network_components
-from transitnet.operators.links import near_duplicate_pairs, near_duplicate_survivors
+from transitnet.operators.links import drop_near_duplicates, near_duplicate_pairs, near_duplicate_survivors
 
 LINKS = "link_id long, x1 double, y1 double, x2 double, y2 double"
 
@@ -49,6 +50,14 @@ def test_pairs_match_brute_force(spark, order):
     assert kept == set(range(links.count())) - set(expected)
 
 
+def test_links_are_shuffled_once_to_find_survivors(spark):
+    # Two midpoints on either side of a multiple of 32 m, where areas meet, and a third out of reach.
+    links = _links(spark, [(32.1, 63.9), (31.9, 64.1), (31.5, 64.4)])
+    kept = drop_near_duplicates(links)
+    assert sorted(map(tuple, kept.collect())) == [(0, 31.1, 63.9, 33.1, 63.9), (2, 30.5, 64.4, 32.5, 64.4)]
+    assert len(shuffles(kept)) == 1
+
+
 def test_component_sizes_of_large_and_small_components(spark):
     chain = [(i, i + 1) for i in range(2500)]
     pairs = [(10_000 + 2 * i, 10_001 + 2 * i) for i in range(20)]
