@@ -6,7 +6,7 @@ import random
 import pytest
 from helpers import shuffles
 
-from transitnet.operators.diagnostics import road_network_components
+from transitnet.operators.diagnostics import road_network_components, tolerance_sweep
 from transitnet.operators.links import drop_near_duplicates, near_duplicate_pairs, near_duplicate_survivors
 
 LINKS = "link_id long, x1 double, y1 double, x2 double, y2 double"
@@ -58,6 +58,15 @@ def test_links_are_shuffled_once_to_find_survivors(spark):
     assert len(shuffles(kept)) == 1
 
 
+def test_tolerances_are_counted_without_a_copy_of_each_pair_per_tolerance(spark):
+    links = spark.createDataFrame([(0, 0.0, 0.0, 10.0, 0.0), (1, 5.0, 0.3, 5.0, 9.0), (2, 5.0, 0.3, 9.0, 9.0)], LINKS)
+    ends = [(1, 0.0, 0.0), (2, 5.0, 0.3), (3, 5.0, 0.3), (4, 10.0, 0.0), (5, 5.0, 9.0), (6, 9.0, 9.0)]
+    swept = tolerance_sweep(spark.createDataFrame(ends, "endpoint_id long, x double, y double"), links, (0.2, 0.4))
+    # Both ends at (5, 0.3) touch the first link from 0.3 m on; they are one node.
+    assert sorted(map(tuple, swept.collect())) == [(0.2, 8, 0), (0.4, 10, 1)]
+    assert not any("tolerance" in columns for columns in shuffles(swept))
+
+
 def test_component_sizes_of_large_and_small_components(spark):
     chain = [(i, i + 1) for i in range(2500)]
     pairs = [(10_000 + 2 * i, 10_001 + 2 * i) for i in range(20)]
