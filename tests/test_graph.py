@@ -118,6 +118,21 @@ def test_clustering_matches_brute_force(spark, min_points):
     assert got == _dbscan(pts, 1.0, min_points)
 
 
+def test_only_stars_leave_the_areas_of_a_dense_place(spark, monkeypatch):
+    seen = []
+
+    def counted(edges):
+        seen.append(edges.count())
+        return component_labels(edges)
+
+    monkeypatch.setattr("transitnet.operators.clustering.component_labels", counted)
+    # 400 places in a square of 2 m, which have more than 10,000 pairs of neighbours in different cells.
+    pts = [(i, 64.0 + i % 20 / 10, 64.0 + i // 20 / 10) for i in range(400)]
+    df = spark.createDataFrame(pts, "endpoint_id long, x double, y double")
+    assert {r.cluster_id for r in cluster_points(df).collect()} == {0}
+    assert seen[0] <= 4 * len(pts)
+
+
 @SLOW
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(-3, 3)), min_size=1, max_size=80), st.integers(1, 7))
 def test_dense_index_is_rank(spark, keys, parts):
