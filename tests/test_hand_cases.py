@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import lines_df
+from helpers import lines_df, shuffles
+from transitnet.operators.topology import cut_links_nearest
 from transitnet.plans.network import NetworkOptions, build_from_lines
 
 # (name, lines, raw links, distinct links, survivors, nodes, road links)
@@ -84,3 +85,18 @@ def test_cluster_short_link_dropped(spark, out_dir):
     dropped = b.dropped_links().collect()
     assert [(d.link_id, d.n_nodes) for d in dropped] == [(0, 1)]
     assert b.road_links().count() == 0
+
+
+def test_nodes_of_a_link_are_shuffled_once_to_cut_it(spark):
+    nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 0.0), (3, 4.0, 0.0), (4, 5.0, 0.0)], "node_id long, x double, y double")
+    near = spark.createDataFrame([(7, n) for n in (1, 2, 3, 4)] + [(8, 2), (8, 1), (9, 3)], "link_id long, node_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pieces = cut_links_nearest(near, nodes)
+        # Both tables by node, then once by link.
+        assert len(shuffles(pieces)) == 3
+        got = sorted((r.link_id, r.ordinal, r.from_node, r.to_node, r.x1, r.x2) for r in pieces.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(7, 1, 1, 3, 0.0, 4.0), (7, 2, 2, 4, 10.0, 5.0), (7, 3, 3, 4, 4.0, 5.0), (8, 1, 1, 2, 0.0, 10.0)]
