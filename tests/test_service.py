@@ -41,6 +41,15 @@ def test_routes_and_trips_of_each_link(spark, out_dir):
     assert sorted(r.route_count for r in counts.collect()) == [0, 2, 2]
 
 
+def test_pairs_of_links_and_shapes_are_not_shuffled(spark, capsys):
+    road_links = roads(spark, {0: (0, 0), 1: (10, 0)}, [(0, 1)])
+    shape_links = spark.createDataFrame([("a", 0.0, 0.0, 10.0, 0.0)] * 2, "shape_id string, x1 double, y1 double, x2 double, y2 double")
+    found = shapes_over_links(road_links, shape_links, 0.5)
+    assert [tuple(r) for r in found.collect()] == [(0, "a")]
+    shapes_over_links(road_links, shape_links, 0.5).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_snapping_prefers_the_lowest_of_tied_nodes(spark):
     nodes = road_nodes(roads(spark, {7: (0, 0), 3: (20, 0.0), 5: (100, 0)}, [(7, 3), (3, 5)]))
     stops = spark.createDataFrame(
