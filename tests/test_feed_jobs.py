@@ -66,6 +66,17 @@ def test_long_line_is_chopped_across_blocks(spark):
     assert sorted((r.pos, r.x1, r.x2) for r in links if r.shape_id == "b") == [(i, float(i), float(i + 1)) for i in range(n - 1)]
 
 
+def test_links_are_numbered_where_their_points_lie(spark, capsys):
+    # Three lines over four partitions, with a repeated point on each and a row without a key.
+    made = [(key, i, float(i - (i == 3)), 0.0) for key, n in (("a", 2), ("b", 60), ("c", 9)) for i in range(n)] + [(None, 1, 0.0, 0.0)]
+    points = spark.createDataFrame(made, "shape_id string, shape_pt_sequence int, x double, y double").repartition(3)
+    links = chop_point_rows(points, number="link_id")
+    want = [(key, i, float(i - (i == 3)), float(i + 1 - (i == 2))) for key, n in (("a", 2), ("b", 60), ("c", 9)) for i in range(n - 1) if i != 2]
+    assert sorted((r.link_id, r.shape_id, r.pos, r.x1, r.x2) for r in links.collect()) == [(i, *row) for i, row in enumerate(want)]
+    links.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def feed(spark):
     trips = spark.createDataFrame([("t1", 1, "wk"), ("t2", 1, "wk"), ("t3", 2, "wk")], "trip_id string, route_id long, service_id string")
     stop_times = spark.createDataFrame(
