@@ -1,8 +1,9 @@
 """Stage tables: sharing between build variants and resuming after a cut-off write."""
 
-from helpers import lines_df
+from helpers import lines_df, shuffles
 from pyspark.sql import functions as F
 
+from transitnet.operators import topology as TP
 from transitnet.plans.network import NetworkOptions, build_from_lines, stage_variant
 
 TEXT = "0 0, 10 0, 20 0; 5 0.2, 5 8; 0 0, 10 0; 10 0, 10 -6, 20 -6"
@@ -54,3 +55,11 @@ def test_cut_off_stage_write_is_redone(spark, out_dir):
     assert "raw_links" in resumed.store.reused
     assert "distinct_links" in resumed.store.computed
     assert got == expected
+
+
+def test_one_member_of_an_exact_node_finds_its_links(spark, out_dir):
+    build = build_from_lines(spark, lines_df(spark, TEXT), out_dir)
+    ends, near = build.endpoints(), build.incidence()
+    found = TP.node_links_exact(TP.collapse_nodes_exact(ends), near)
+    assert _rows(found) == _rows(build.node_links()) == _rows(TP.node_links(TP.endpoint_nodes_exact(ends), near))
+    assert not any("node_id" in columns or "link_id" in columns for columns in shuffles(found))
