@@ -4,10 +4,11 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 from helpers import data_dir, lines_df
 
 from transitnet import jobs
-from transitnet.operators.simplify import simplify_alike
+from transitnet.operators.simplify import BLOCK, HALO, _cut, simplify_alike
 
 TOLERANCE = 0.4
 
@@ -85,3 +86,16 @@ def test_shapes_of_a_feed(spark):
     before, after = plain(jobs.build_lines_job(spark, tables).collect()), found.collect()
     assert found.columns == ["shape_id", "n_points", "points"] and all(r.n_points == len(r.points) for r in after)
     check(before, plain(after))
+
+
+def test_long_lines_are_never_whole_in_a_row_before_the_end(spark):
+    length = 3 * BLOCK + 7
+    zigzag = [(float(i), float(abs(i % 10 - 5))) for i in range(length)]
+    lines = {"long": zigzag, "back": zigzag[BLOCK + 100 : BLOCK - 101 : -1], "none": []}
+    exploded = pa.table({"shape_id": ["long"] * length, "place": pa.array(range(length), pa.int32()), "x": [p[0] for p in zigzag], "y": [p[1] for p in zigzag]})
+    blocks = [(b["block"][0].as_py(), b["last"][0].as_py(), len(b["xs"][0]), b["xs"][0][0].as_py()) for b in _cut(iter(exploded.to_batches(1000)))]
+    assert blocks == [(0, False, BLOCK + HALO, 0), (1, False, BLOCK + 2 * HALO, BLOCK - HALO), (2, True, BLOCK + HALO + 7, 2 * BLOCK - HALO)]
+    rows = spark.createDataFrame([(k, [{"x": x, "y": y} for x, y in v]) for k, v in lines.items()], "shape_id string, points array<struct<x:double,y:double>>")
+    found = plain(simplify_alike(rows, TOLERANCE).collect())
+    corners = {p for p in zigzag if p[1] in (0, 5)} | {v[i] for v in lines.values() if v for i in (0, -1)}
+    assert found == {k: [p for p in v if p in corners] for k, v in lines.items()}
