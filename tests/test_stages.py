@@ -1,5 +1,6 @@
 """Stage tables: sharing between build variants and resuming after a cut-off write."""
 
+import pyarrow.parquet as pq
 from helpers import lines_df, shuffles
 from pyspark.sql import functions as F
 
@@ -63,3 +64,9 @@ def test_one_member_of_an_exact_node_finds_its_links(spark, out_dir):
     found = TP.node_links_exact(TP.collapse_nodes_exact(ends), near)
     assert _rows(found) == _rows(build.node_links()) == _rows(TP.node_links(TP.endpoint_nodes_exact(ends), near))
     assert not any("node_id" in columns or "link_id" in columns for columns in shuffles(found))
+
+
+def test_stage_tables_are_compressed_with_zstd(spark, out_dir):
+    build = build_from_lines(spark, lines_df(spark, TEXT), out_dir)
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in build.links().inputFiles()]
+    assert {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_row_groups} == {"ZSTD"}
