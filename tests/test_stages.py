@@ -66,6 +66,14 @@ def test_one_member_of_an_exact_node_finds_its_links(spark, out_dir):
     assert not any("node_id" in columns or "link_id" in columns for columns in shuffles(found))
 
 
+def test_cutting_along_links_gathers_their_nodes_once(spark, out_dir):
+    build = build_from_lines(spark, lines_df(spark, TEXT), out_dir, NetworkOptions(cut="along"))
+    pieces = build.segments()
+    assert len(shuffles(pieces)) == 1
+    found = {(r.x1, r.y1, r.x2, r.y2) for r in pieces.where("link_id = 0").collect()}
+    assert found == {(0, 0, 5, 0.2), (5, 0.2, 10, 0)}
+
+
 def test_stage_tables_are_compressed_with_zstd(spark, out_dir):
     build = build_from_lines(spark, lines_df(spark, TEXT), out_dir)
     files = [pq.ParquetFile(f.removeprefix("file://")) for f in build.links().inputFiles()]
