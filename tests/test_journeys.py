@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from transitnet.operators.journeys import complete_stop_times, earliest_arrivals
+from transitnet.operators.journeys import _rides, complete_stop_times, earliest_arrivals
 
 TODAY = 20260915
 
@@ -103,3 +103,14 @@ def test_missing_times_are_filled_by_distance_or_rows(spark):
     for got, want in zip(sorted(found), sorted(expected, key=lambda r: r[:3]), strict=True):
         assert tuple(got)[:3] == want[:3] and got.filled == want[5]
         assert (got.arrival_secs, got.departure_secs) == (want[3:5] if want[3] is None else pytest.approx(want[3:5]))
+
+
+def test_only_runs_boarded_at_newly_reached_places_are_followed(spark):
+    # Made up for the test: two runs, of which only one calls at the place just reached.
+    rows = [("a", 0, 1, "p", None, 100), ("a", 0, 2, "q", 200, 210), ("b", 0, 1, "r", None, 100), ("b", 0, 2, "q", 150, 160)]
+    events = spark.createDataFrame(rows, "trip_id string, shift long, stop_sequence int, place string, arrival long, departure long")
+    reached = spark.createDataFrame([("p", 90.0)], "place string, secs double")
+    rides = _rides(events, reached)
+    assert [(r.trip_id, r.place, r.arrival, r.boarded) for r in rides.collect()] == [("a", "q", 200, 100)]
+    late = spark.createDataFrame([("p", 101.0)], "place string, secs double")
+    assert _rides(events, late).isEmpty()

@@ -123,6 +123,19 @@ def _walks(places: DataFrame, metres: float) -> DataFrame:
     return near.select("place", "other", (far / WALK_METRES_PER_SECOND).alias("secs"))
 
 
+def _rides(events: DataFrame, reached: DataFrame) -> DataFrame:
+    """The events, with ``boarded``, that a rider gets to by boarding their run at a reached place.
+
+    Only the runs that can be boarded there are followed to their end.
+    """
+    run = ["trip_id", "shift"]
+    boarded = events.join(reached, "place").where("departure >= secs").select(*run).distinct()
+    before_it = Window.partitionBy(*run).orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
+    boarding = F.min(F.when(F.col("departure") >= F.col("secs"), F.col("departure"))).over(before_it)
+    followed = events.join(boarded.hint("shuffle_hash"), run, "left_semi")
+    return followed.join(reached, "place", "left").withColumn("boarded", boarding).where("boarded <= arrival")
+
+
 def earliest_arrivals(
     trips: DataFrame, stop_times: DataFrame, frequencies: DataFrame, calendar_dates: DataFrame, stops: DataFrame,
     start: str, date: int, secs: float, walk_metres: float = WALK_METRES,
@@ -130,8 +143,8 @@ def earliest_arrivals(
     """stop_id and arrival_secs: how early every stop can be reached from ``start``, leaving at ``secs``.
 
     A rider takes any runs of the date, and walks between stops at most ``walk_metres`` apart. In every
-    round, each run is boarded at the first stop where the rider can catch it, and the stops after it and
-    the walks from newly reached places may then be reached earlier. The search ends when nothing does, so
+    round, the runs that can be caught at places just reached earlier are boarded there, and the stops after
+    them and the walks from those places may then be reached earlier. The search ends when nothing is, so
     there are as many rounds as the quickest way has rides and walks. Stops that can't be reached are left out.
     ``stops`` has projected coordinates; stops without them are reached by runs only.
     """
@@ -147,20 +160,16 @@ def earliest_arrivals(
             "trip_id", "shift", "stop_sequence", at, (F.col("arrival") + F.col("shift")).alias("arrival"), (F.col("departure") + F.col("shift")).alias("departure")
         )
     )
-    # Kept by run, so that no round has to bring the stops of a run together again.
-    events = events.repartition("trip_id", "shift").persist()
+    # Kept by run and in order, so that no round has to bring the stops of a run together or sort them again.
+    events = events.repartition("trip_id", "shift").sortWithinPartitions("trip_id", "shift", "stop_sequence").persist()
     origin = stops.sparkSession.createDataFrame([(start, float(secs))], "stop_id string, secs double")
     known = materialize(origin.join(places, "stop_id", "left").select(at, "secs", F.lit(True).alias("changed")))
-    before_it = Window.partitionBy("trip_id", "shift").orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
-    boarding = F.min(F.when(F.col("departure") >= F.col("secs"), F.col("departure"))).over(before_it)
     while True:
-        n_known, n_changed = known.agg(F.count("*"), F.count_if("changed")).first()
+        n_changed = known.where("changed").count()
         if not n_changed:
             break
-        reached = known.select("place", "secs")
-        if n_known <= MOST_BROADCAST_ROWS:
-            reached = F.broadcast(reached)
-        rides = events.join(reached, "place", "left").withColumn("boarded", boarding).where("boarded <= arrival")
+        reached = known.where("changed").select("place", "secs")
+        rides = _rides(events, F.broadcast(reached) if n_changed <= MOST_BROADCAST_ROWS else reached)
         steps = walks.withColumnRenamed("secs", "walk").join(known.where("changed"), "place")
         found = rides.select("place", F.col("arrival").cast("double").alias("secs")).unionByName(
             steps.select(F.col("other").alias("place"), (F.col("secs") + F.col("walk")).alias("secs"))
