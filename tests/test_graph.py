@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitnet.operators.clustering import cluster_points
 from transitnet.functions.geometry import with_morton_key
+from transitnet.operators import components
 from transitnet.operators.components import _local_minimum_labels, component_labels
 from transitnet.operators.ids import compact_index, dense_index
 from transitnet.operators.spatial import points_near_segments
@@ -56,6 +57,18 @@ def test_components_on_a_long_chain(spark):
     assert [(r.component, r["count"]) for r in comps] == [(0, 3001)]
 
 
+def test_few_roots_are_joined_up_without_rounds(spark, monkeypatch):
+    edges = [(0, i) for i in range(1, 200)] + [(i, i + 1) for i in range(300, 400)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    with monkeypatch.context() as patch:
+        patch.setattr(components, "_large_star", None)
+        found = sorted(tuple(r) for r in component_labels(df).collect())
+    assert found == sorted(_union_find({n for e in edges for n in e}, edges).items())
+    # The rounds for graphs whose roots don't fit in one task give the same.
+    monkeypatch.setattr(components, "FEW_EDGES", 0)
+    assert sorted(tuple(r) for r in component_labels(df).collect()) == found
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)), min_size=1, max_size=120))
 def test_task_contraction_gives_lowest_reachable_node(edges):
