@@ -1,10 +1,13 @@
 """Stage tables: sharing between build variants and resuming after a cut-off write."""
 
 import pyarrow.parquet as pq
+import pytest
 from helpers import lines_df, shuffles
 from pyspark.sql import functions as F
 
 from transitnet.operators import topology as TP
+from transitnet.operators.ids import dense_index
+from transitnet.plans import network
 from transitnet.plans.network import NetworkOptions, build_from_lines, stage_variant
 
 TEXT = "0 0, 10 0, 20 0; 5 0.2, 5 8; 0 0, 10 0; 10 0, 10 -6, 20 -6"
@@ -66,6 +69,40 @@ def test_one_member_of_an_exact_node_finds_its_links(spark, out_dir):
     assert not any("node_id" in columns or "link_id" in columns for columns in shuffles(found))
 
 
+def test_marked_incidence_gives_node_links_without_a_shuffle(spark, out_dir):
+    build = build_from_lines(spark, lines_df(spark, TEXT), out_dir)
+    near = TP.points_near_links(build.nodes(), build.links())
+    assert _rows(near.drop("names_node")) == _rows(build.incidence())
+    written = near.localCheckpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = TP.node_links_exact(build.nodes(), written)
+        assert not shuffles(found) and _rows(found) == _rows(build.node_links())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_dropped_links_keep_their_place(spark, out_dir, monkeypatch, few):
+    monkeypatch.setattr(network, "FEW_DROPPED", few)
+    lines = lines_df(spark, "0 0, 0.75 0; 20 0, 30 0")
+    build = build_from_lines(spark, lines, out_dir, NetworkOptions(node_mode="cluster"))
+    assert _rows(build.dropped_links()) == [(0, 1, 0.0, 0.0, 0.75, 0.0)]
+
+
+def test_only_ids_are_shuffled_to_find_first_segments(spark, monkeypatch):
+    columns = "link_id long, ordinal int, segment_id string, from_node long, to_node long, x1 double, y1 double, x2 double, y2 double"
+    rows = [(5, 2, "5-2", 2, 1, 1.0, 0.0, 0.0, 0.0), (5, 1, "5-1", 1, 3, 0.0, 0.0, 4.0, 0.0), (4, 1, "4", 1, 2, 0.0, 0.0, 1.0, 0.0)]
+    found = []
+    monkeypatch.setattr(TP, "dense_index", lambda df, *rest: found.append(df) or dense_index(df, *rest))
+    numbered = TP.distinct_segments(spark.createDataFrame(rows, columns))
+    assert _rows(numbered) == [(0, *rows[2]), (1, *rows[1])]
+    plan = found[0]._jdf.queryExecution().executedPlan().toString().split("\n")
+    shuffled = [line for line in plan if "partial_min(" in line]
+    assert shuffled and not any("x1" in line or "segment_id" in line for line in shuffled)
+
+
 def test_cutting_along_links_gathers_their_nodes_once(spark, out_dir):
     build = build_from_lines(spark, lines_df(spark, TEXT), out_dir, NetworkOptions(cut="along"))
     pieces = build.segments()
